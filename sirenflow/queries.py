@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenflow.plans import incremental, ingest as ingest_plan, models, reports
+from sirenflow.operators import audit
+from sirenflow.plans import analytics, approx, incremental, learning, models, page_reports, reports
+from sirenflow.plans import ingest as ingest_plan
 from sirenflow.sources import pages as page_source
 from sirenflow.sources.tables import api_pages, extract_runs, raw_incidents, stg_incidents
 from sirenflow.warehouse import Warehouse
@@ -166,3 +168,230 @@ def bulk_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.createDataFrame([], BULK_SCHEMA)
     return out.select("extract_id", "page_no", "pos", *RECORD_FIELDS, "_loaded_at")
 
+
+
+# -- analytics over staging and raw --------------------------------------------
+def hourly_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.hourly_weekday_profile(stg_incidents(spark, data_dir))
+
+
+def monthly_district_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.monthly_district_trend(stg_incidents(spark, data_dir))
+
+
+def rolling_7day_district_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.rolling_7day_district_volume(stg_incidents(spark, data_dir))
+
+
+def district_month_delay_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.district_month_delay_rank(stg_incidents(spark, data_dir))
+
+
+def battalion_response_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.battalion_response_percentiles(stg_incidents(spark, data_dir))
+
+
+def station_area_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.station_area_workload(stg_incidents(spark, data_dir))
+
+
+def repeat_address_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.repeat_address_top(stg_incidents(spark, data_dir))
+
+
+def multi_unit_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.multi_unit_incidents(stg_incidents(spark, data_dir))
+
+
+def publication_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.publication_lag_profile(raw_incidents(spark, data_dir))
+
+
+def weekend_weekday_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.weekend_weekday_response(stg_incidents(spark, data_dir), AS_OF)
+
+
+def neighborhood_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.neighborhood_distribution(stg_incidents(spark, data_dir))
+
+
+def district_quiet_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.district_quiet_days(stg_incidents(spark, data_dir))
+
+
+def point_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.point_grid_density(stg_incidents(spark, data_dir))
+
+
+def first_arriving_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.first_arriving_unit(stg_incidents(spark, data_dir))
+
+
+def response_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.response_anomaly_days(stg_incidents(spark, data_dir))
+
+
+def address_incident_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.address_incident_chains(stg_incidents(spark, data_dir))
+
+
+def near_duplicate_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.near_duplicate_incidents(stg_incidents(spark, data_dir))
+
+
+def longest_incidents_per_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.longest_incidents_per_district(stg_incidents(spark, data_dir))
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.column_profile(raw_incidents(spark, data_dir))
+
+
+def text_variant_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.text_variant_report(raw_incidents(spark, data_dir))
+
+
+def daily_citywide_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.daily_citywide_summary(stg_incidents(spark, data_dir))
+
+
+def fact_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.fact_date_coverage(stg_incidents(spark, data_dir), AS_OF)
+
+
+def point_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.point_parse(raw_incidents(spark, data_dir))
+
+
+# -- audits and merges ----------------------------------------------------------
+def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.constraint_audit({"raw_incidents": raw_incidents(spark, data_dir),
+                                   "stg_incidents": stg_incidents(spark, data_dir)})
+
+
+def staging_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.reconcile(raw_incidents(spark, data_dir), stg_incidents(spark, data_dir))
+
+
+def load_high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.load_high_water_marks(raw_incidents(spark, data_dir), stg_incidents(spark, data_dir))
+
+
+# The cut between target and batch, and the batch's load stamp, of the
+# upsert and keyed-replace jobs over the stored tables.
+UPSERT_CUT = "2025-12-01 00:00:00"
+UPSERT_LOADED_AT = "2026-01-01 00:00:00"
+REPLACE_CUT = "2025-12-10 00:00:00"
+
+
+def upsert_first_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows loaded before the cut as target; later staging then raw rows as the batch."""
+    from sirenflow.functions.timecalc import ntz_literal
+    from sirenflow.operators.merge import upsert_first_payload as upsert
+    from sirenflow.schema import RAW_COLUMNS
+    raw = raw_incidents(spark, data_dir)
+    stg = stg_incidents(spark, data_dir)
+    cut = ntz_literal(UPSERT_CUT)
+    target = raw.where(F.col("_loaded_at") < cut).dropDuplicates(["id"])
+    batch = (stg.where(F.col("_loaded_at") >= cut).select(*RAW_COLUMNS).withColumn("_src", F.lit(0))
+             .unionByName(raw.where(F.col("_loaded_at") >= cut).select(*RAW_COLUMNS).withColumn("_src", F.lit(1))))
+    return upsert(target, batch, key="id", order=F.struct("_loaded_at", "_src", "id"),
+                  update_columns=["data_loaded_at"], loaded_at=UPSERT_LOADED_AT, columns=RAW_COLUMNS)
+
+
+def keyed_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    from sirenflow.functions.timecalc import ntz_literal
+    from sirenflow.operators.merge import keyed_replace as replace
+    from sirenflow.schema import STAGING_COLUMNS
+    batch = (raw_incidents(spark, data_dir).where(F.col("_loaded_at") >= ntz_literal(REPLACE_CUT))
+             .select(*STAGING_COLUMNS).dropDuplicates(["id"]))
+    return replace(stg_incidents(spark, data_dir), batch, "id")
+
+
+def staging_table_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the empty scratch table shaped like raw (twice: the second call keeps it)."""
+    raw = raw_incidents(spark, data_dir)
+    wh = Warehouse.scratch(spark)
+    wh.create_namespaces()
+    wh.create_if_absent("raw", "fire_incidents_staging", raw.schema)
+    wh.create_if_absent("raw", "fire_incidents_staging", raw.schema)
+    return wh.read("raw", "fire_incidents_staging", schema=raw.schema)
+
+
+def clustered_fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    from sirenflow.plans.refresh import write_clustered_fact
+    wh = Warehouse.scratch(spark)
+    wh.create_namespaces()
+    return write_clustered_fact(wh, models.incident_fact(stg_incidents(spark, data_dir), AS_OF))
+
+
+def refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    from sirenflow.plans.refresh import refresh_models as refresh
+    wh = Warehouse.scratch(spark)
+    return refresh(wh, raw_incidents(spark, data_dir), AS_OF, staging=stg_incidents(spark, data_dir))
+
+
+def daily_refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    from sirenflow.plans.refresh import daily_refresh
+    wh = Warehouse.scratch(spark)
+    return daily_refresh(wh, api_pages(spark, data_dir), extract_runs(spark, data_dir), AS_OF,
+                         raw=raw_incidents(spark, data_dir), staging=stg_incidents(spark, data_dir))
+
+
+# -- page-level reports -------------------------------------------------------
+def lookback_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_reports.lookback_filter(api_pages(spark, data_dir), extract_runs(spark, data_dir))
+
+
+def extract_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_reports.extract_freshness(api_pages(spark, data_dir), extract_runs(spark, data_dir))
+
+
+def point_repr_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_reports.point_repr_text(api_pages(spark, data_dir))
+
+
+def point_wkt(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_reports.point_wkt(api_pages(spark, data_dir))
+
+
+def unknown_fields_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_reports.unknown_fields_report(api_pages(spark, data_dir))
+
+
+def page_overlap_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_reports.page_overlap_duplicates(api_pages(spark, data_dir))
+
+
+def lost_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_reports.lost_corrections(api_pages(spark, data_dir), extract_runs(spark, data_dir),
+                                         raw_incidents(spark, data_dir))
+
+
+# -- approximate, sampled and learned -------------------------------------------
+def approx_distinct_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_incidents(stg_incidents(spark, data_dir))
+
+
+def approx_response_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_response_quantiles(stg_incidents(spark, data_dir))
+
+
+def heavy_hitter_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.heavy_hitter_addresses(stg_incidents(spark, data_dir))
+
+
+def stratified_incident_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.stratified_sample(stg_incidents(spark, data_dir))
+
+
+def incident_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.incident_hotspot_clusters(stg_incidents(spark, data_dir))
+
+
+def delayed_response_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.delayed_response_classifier(stg_incidents(spark, data_dir))
+
+
+def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.daily_volume_forecast(stg_incidents(spark, data_dir), AS_OF)
