@@ -59,3 +59,9 @@ def date_literal(value) -> Column:
     if isinstance(value, dt.datetime):
         value = value.date()
     return F.lit(str(value)[:10]).cast("date")
+
+
+def hour_start(ts) -> Column:
+    """The timestamp cut to its hour, still zone-free."""
+    c = _col(ts)
+    return day_start(c) + F.make_dt_interval(F.lit(0), F.hour(c))

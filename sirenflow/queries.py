@@ -395,3 +395,64 @@ def delayed_response_classifier(spark: SparkSession, data_dir: str) -> DataFrame
 
 def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.daily_volume_forecast(stg_incidents(spark, data_dir), AS_OF)
+
+
+# -- streams over the landed pages --------------------------------------------
+def _stream_setup(spark: SparkSession, data_dir: str):
+    from sirenflow.streaming.landing import land_pages
+    wh = Warehouse.scratch(spark)
+    landing = wh.root + "/landing/api_pages"
+    land_pages(api_pages(spark, data_dir), landing)
+    return wh, landing, wh.root + "/_checkpoints"
+
+
+def _seeded_raw(wh: Warehouse, spark: SparkSession, data_dir: str) -> None:
+    from sirenflow.plans.ingest import RAW_TABLE
+    from sirenflow.sources.tables import table_path
+    wh.create_namespaces()
+    wh.register(*RAW_TABLE, [table_path(data_dir, "raw_incidents")])
+
+
+def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed pages into a copy of the raw table, catching up fully."""
+    from sirenflow.streaming.ingest_stream import run_ingest_stream
+    wh, landing, ckpt = _stream_setup(spark, data_dir)
+    _seeded_raw(wh, spark, data_dir)
+    return run_ingest_stream(spark, wh, landing, extract_runs(spark, data_dir), ckpt + "/ingest")
+
+
+def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop the stream after two written batches, before they are committed,
+    then restart it from its checkpoint and run it to the end."""
+    from pyspark.errors import StreamingQueryException
+    from sirenflow.streaming.ingest_stream import run_ingest_stream
+    wh, landing, ckpt = _stream_setup(spark, data_dir)
+    _seeded_raw(wh, spark, data_dir)
+    runs = extract_runs(spark, data_dir)
+    try:
+        run_ingest_stream(spark, wh, landing, runs, ckpt + "/ingest", interrupt_after_batches=2)
+    except StreamingQueryException as exc:
+        if "IngestInterrupted" not in str(exc) and "stopped after batch" not in str(exc):
+            raise
+    return run_ingest_stream(spark, wh, landing, runs, ckpt + "/ingest")
+
+
+def stream_first_seen_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    from sirenflow.streaming import live
+    wh, landing, ckpt = _stream_setup(spark, data_dir)
+    live.start_first_seen(spark, wh, landing, ckpt + "/first_seen")
+    return wh.read(*live.FIRST_SEEN_TABLE, schema=live.FIRST_SEEN_SCHEMA)
+
+
+def stream_hourly_district_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    from sirenflow.streaming import live
+    wh, landing, ckpt = _stream_setup(spark, data_dir)
+    live.start_district_hours(spark, wh, landing, ckpt + "/hours")
+    return live.hourly_volume(wh.read(*live.DISTRICT_HOURS_TABLE, schema=live.HOURS_SCHEMA))
+
+
+def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from sirenflow.streaming import live
+    wh, landing, ckpt = _stream_setup(spark, data_dir)
+    live.start_district_hours(spark, wh, landing, ckpt + "/hours")
+    return live.delay_alerts(wh.read(*live.DISTRICT_HOURS_TABLE, schema=live.HOURS_SCHEMA))

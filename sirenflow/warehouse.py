@@ -31,6 +31,7 @@ _LOG_SCHEMA = T.StructType([
     T.StructField("partition_column", T.StringType(), True),
     T.StructField("committed_at", T.TimestampNTZType(), False),
     T.StructField("rows", T.LongType(), True),
+    T.StructField("tag", T.LongType(), True),
 ])
 
 
@@ -66,11 +67,18 @@ class Warehouse:
                 return None
             raise
 
-    def current(self, namespace: str, table: str):
-        """The newest committed version's row, or None when the table is absent."""
+    def current(self, namespace: str, table: str, before_tag: int | None = None):
+        """The newest committed version's row, or None when the table is absent.
+
+        With `before_tag`, versions tagged `before_tag` or later are ignored:
+        a replayed streaming batch then starts from the state its first
+        attempt started from.
+        """
         log = self._log(namespace, table)
         if log is None:
             return None
+        if before_tag is not None:
+            log = log.where(F.col("tag").isNull() | (F.col("tag") < before_tag))
         rows = log.orderBy(F.desc("version")).limit(1).collect()
         return rows[0] if rows else None
 
@@ -78,17 +86,19 @@ class Warehouse:
         return self.current(namespace, table) is not None
 
     def _commit(self, namespace: str, table: str, paths: list[str],
-                partition_column: str | None, rows: int | None) -> int:
-        head = self.current(namespace, table)
-        version = 1 if head is None else head["version"] + 1
+                partition_column: str | None, rows: int | None, tag: int | None = None) -> int:
+        log = self._log(namespace, table)
+        top = None if log is None else log.agg(F.max("version")).collect()[0][0]
+        version = 1 if top is None else top + 1
         entry = self.spark.createDataFrame(
-            [(version, paths, partition_column, dt.datetime.now(), rows)], _LOG_SCHEMA)
+            [(version, paths, partition_column, dt.datetime.now(), rows, tag)], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.table_dir(namespace, table) + "/_log")
         return version
 
     # -- read / write -------------------------------------------------------
-    def read(self, namespace: str, table: str, schema: T.StructType | None = None) -> DataFrame:
-        head = self.current(namespace, table)
+    def read(self, namespace: str, table: str, schema: T.StructType | None = None,
+             before_tag: int | None = None) -> DataFrame:
+        head = self.current(namespace, table, before_tag)
         if head is None:
             raise FileNotFoundError(f"{namespace}.{table} does not exist in {self.root}")
         if not head["partition_column"]:
@@ -114,17 +124,28 @@ class Warehouse:
             out = out.unionByName(extra)
         return out
 
-    def read_or_none(self, namespace: str, table: str, schema=None) -> DataFrame | None:
-        return self.read(namespace, table, schema) if self.exists(namespace, table) else None
+    def read_or_none(self, namespace: str, table: str, schema=None,
+                     before_tag: int | None = None) -> DataFrame | None:
+        if self.current(namespace, table, before_tag) is None:
+            return None
+        return self.read(namespace, table, schema, before_tag)
+
+    def register(self, namespace: str, table: str, paths: list[str]) -> None:
+        """Adopt existing Parquet files as a table version without copying them."""
+        self._commit(namespace, table, list(paths), None, None)
 
     def write(self, namespace: str, table: str, df: DataFrame,
               partition_by: str | None = None, sort_within: list[str] | None = None,
-              max_records_per_file: int | None = None) -> DataFrame:
+              max_records_per_file: int | None = None, tag: int | None = None,
+              append_to: int | None = None) -> DataFrame:
         """Replace the table's content with `df` and return the table read back.
 
         With `partition_by`, files are split into one folder per value and
         sorted within files by `sort_within`; a value that has no rows simply
         gets no folder, so rewriting drops partitions left empty.
+        `tag` labels the version (a streaming batch id). With `append_to`,
+        the new files are added to the version current before that tag
+        instead of replacing it.
         """
         set_name = _new_set()
         target = f"{self.table_dir(namespace, table)}/{set_name}"
@@ -145,7 +166,10 @@ class Warehouse:
             paths = self._partition_paths(target, partition_by)
         else:
             paths = [target]
-        self._commit(namespace, table, paths, partition_by, None)
+        if append_to is not None:
+            base = self.current(namespace, table, append_to)
+            paths = (list(base["paths"]) if base is not None else []) + paths
+        self._commit(namespace, table, paths, partition_by, None, tag)
         return self.read(namespace, table)
 
     def replace_partitions(self, namespace: str, table: str, df: DataFrame,
