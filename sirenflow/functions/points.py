@@ -19,11 +19,22 @@ def double_text(x: Column) -> Column:
     """Shortest decimal text that reads back as the same double, with a fraction.
 
     Spark prints very small and very large doubles in E-notation
-    (`1.0E-5`); those are written out in plain decimal instead.
+    (`1.0E-5`); those are rewritten digit for digit in plain decimal.
     """
     s = x.cast("string")
-    plain = F.regexp_replace(
-        F.regexp_replace(x.cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0")
+    a = F.regexp_replace(s, "^-", "")
+    sign = F.when(s.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    digits = F.regexp_replace(F.regexp_extract(a, r"^([0-9.]+)E", 1), r"\.", "")
+    e = F.regexp_extract(a, r"E(-?[0-9]+)$", 1).cast("int")
+    n = F.length(digits)
+    int_len = e + 1
+    whole = F.when(e < 0, F.lit("0")).when(n <= int_len, F.rpad(digits, int_len, "0")).otherwise(
+        digits.substr(F.lit(1), int_len))
+    frac = F.when(e < 0, F.concat(F.repeat(F.lit("0"), -e - 1), digits)).when(
+        n <= int_len, F.lit("")).otherwise(digits.substr(int_len + 1, n))
+    frac = F.regexp_replace(frac, "0+$", "")
+    frac = F.when(frac == "", F.lit("0")).otherwise(frac)
+    plain = F.concat(sign, whole, F.lit("."), frac)
     return F.when(s.contains("E"), plain).otherwise(s)
 
 
