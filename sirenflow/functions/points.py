@@ -100,3 +100,55 @@ def stored_point_decimals(text: Column) -> tuple[Column, Column]:
     lon = F.when(ok, F.trim(F.get(parts, 0)).try_cast("decimal(38,18)"))
     lat = F.when(ok, F.trim(F.get(parts, 1)).try_cast("decimal(38,18)"))
     return lon, lat
+
+
+# Staged forms: the JSON kinds of a point's parts are computed once as
+# columns (`point_part_columns`), then both renderings read those columns.
+# Spark keeps the two projections apart rather than repeat costly kind checks.
+PART_NAMES = ("_pk", "_ptk", "_pck", "_pc", "_p0k", "_p1k")
+
+
+def point_part_columns(point: Column) -> list[Column]:
+    """Kinds of the point, its `type`, its `coordinates` and the first two coordinates."""
+    return [
+        kind(point).alias("_pk"),
+        kind(F.variant_get(point, "$.type", "variant")).alias("_ptk"),
+        kind(F.variant_get(point, "$.coordinates", "variant")).alias("_pck"),
+        _coordinates(point).alias("_pc"),
+        kind(F.variant_get(point, "$.coordinates[0]", "variant")).alias("_p0k"),
+        kind(F.variant_get(point, "$.coordinates[1]", "variant")).alias("_p1k"),
+    ]
+
+
+_NUM = r"(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))"
+
+
+def _obj(k: Column) -> Column:
+    return F.coalesce(k.startswith("OBJECT"), F.lit(False))
+
+
+def _num(k: Column) -> Column:
+    return F.coalesce(k.rlike("^" + _NUM + "$"), F.lit(False))
+
+
+def repr_from_parts(point: Column, point_json: Column) -> Column:
+    """`point_repr` reading the columns of `point_part_columns`."""
+    pk, ptk, pck, pc = F.col("_pk"), F.col("_ptk"), F.col("_pck"), F.col("_pc")
+    numeric = F.coalesce(pck.rlike("^ARRAY<(" + _NUM + "|VOID)>$") & ~F.exists(pc, lambda x: x.isNull()),
+                         F.lit(False))
+    geo_ok = _obj(pk) & F.coalesce(ptk == "STRING", F.lit(False)) & numeric
+    geo = F.format_string("{'type': '%s', 'coordinates': [%s]}",
+                          F.variant_get(point, "$.type", "string"),
+                          F.array_join(F.transform(pc, double_text), ", "))
+    return (F.when(~_obj(pk) | (pk == "OBJECT<>"), F.lit(None).cast("string"))
+            .when(geo_ok, geo)
+            .otherwise(point_json))
+
+
+def wkt_from_parts(point: Column) -> tuple[Column, Column, Column]:
+    """`point_wkt_xy` reading the columns of `point_part_columns`."""
+    ok = _obj(F.col("_pk")) & _num(F.col("_p0k")) & _num(F.col("_p1k"))
+    x = F.when(ok, F.variant_get(point, "$.coordinates[0]", "double"))
+    y = F.when(ok, F.variant_get(point, "$.coordinates[1]", "double"))
+    wkt = F.when(ok, F.format_string("POINT(%s %s)", double_text(x), double_text(y)))
+    return x, y, wkt

@@ -322,21 +322,25 @@ def longest_incidents_per_district(staging: DataFrame, top: int = 5) -> DataFram
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
-    """Nulls, distinct values and min/max (as text) of every raw column."""
-    aggs = []
-    for c in RAW_COLUMNS:
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"),
-                 F.count_distinct(c).alias(f"{c}__distinct"),
-                 F.min(c).cast("string").alias(f"{c}__min"),
-                 F.max(c).cast("string").alias(f"{c}__max")]
-    wide = raw.agg(*aggs)
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"),
-                 F.col(f"{c}__nulls").cast("bigint").alias("null_count"),
-                 F.col(f"{c}__distinct").cast("bigint").alias("distinct_count"),
-                 F.col(f"{c}__min").alias("min_value"),
-                 F.col(f"{c}__max").alias("max_value")) for c in RAW_COLUMNS]))
-    return wide.select(stacked.alias("s")).select("s.*")
+    """Nulls, distinct values and min/max (as text) of every raw column.
+
+    Every value is rendered as text and unpivoted to (column, value); one
+    aggregation then removes repeats before the shuffle and a second one per
+    column counts and bounds them. Timestamps render as
+    'YYYY-MM-DD HH:MM:SS[.ffffff]' without trailing zeros, which sorts in
+    time order, so the text minimum is the earliest time.
+    """
+    pairs = raw.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+        for c in RAW_COLUMNS])).alias("p")).select("p.*")
+    values = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    g = values.groupBy("column_name").agg(
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
+        F.count("value").cast("bigint").alias("distinct_count"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"))
+    order = F.array_position(F.array(*[F.lit(c) for c in RAW_COLUMNS]), F.col("column_name"))
+    return g.orderBy(order).select("column_name", "null_count", "distinct_count", "min_value", "max_value")
 
 
 VARIANT_COLUMNS = ["city", "battalion", "station_area", "supervisor_district", "neighborhood_district"]

@@ -41,6 +41,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Commit-log rows per table, read once and extended by this object's
+        # own commits (one writer per table).
+        self._logs: dict[tuple[str, str], list[dict]] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -58,41 +61,43 @@ class Warehouse:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns} LOCATION '{self.root}/{ns}'")
 
     # -- commit log ---------------------------------------------------------
-    def _log(self, namespace: str, table: str) -> DataFrame | None:
-        path = self.table_dir(namespace, table) + "/_log"
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(path)
-        except Exception as exc:  # missing log means no table yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+    def _log_rows(self, namespace: str, table: str) -> list[dict]:
+        key = (namespace, table)
+        if key not in self._logs:
+            path = self.table_dir(namespace, table) + "/_log"
+            try:
+                rows = self.spark.read.schema(_LOG_SCHEMA).parquet(path).collect()
+            except Exception as exc:  # missing log means no table yet
+                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                    raise
+                rows = []
+            self._logs[key] = sorted((r.asDict() for r in rows), key=lambda r: r["version"])
+        return self._logs[key]
 
     def current(self, namespace: str, table: str, before_tag: int | None = None):
-        """The newest committed version's row, or None when the table is absent.
+        """The newest committed version's entry, or None when the table is absent.
 
         With `before_tag`, versions tagged `before_tag` or later are ignored:
         a replayed streaming batch then starts from the state its first
         attempt started from.
         """
-        log = self._log(namespace, table)
-        if log is None:
-            return None
+        rows = self._log_rows(namespace, table)
         if before_tag is not None:
-            log = log.where(F.col("tag").isNull() | (F.col("tag") < before_tag))
-        rows = log.orderBy(F.desc("version")).limit(1).collect()
-        return rows[0] if rows else None
+            rows = [r for r in rows if r["tag"] is None or r["tag"] < before_tag]
+        return rows[-1] if rows else None
 
     def exists(self, namespace: str, table: str) -> bool:
         return self.current(namespace, table) is not None
 
     def _commit(self, namespace: str, table: str, paths: list[str],
                 partition_column: str | None, rows: int | None, tag: int | None = None) -> int:
-        log = self._log(namespace, table)
-        top = None if log is None else log.agg(F.max("version")).collect()[0][0]
-        version = 1 if top is None else top + 1
-        entry = self.spark.createDataFrame(
-            [(version, paths, partition_column, dt.datetime.now(), rows, tag)], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.table_dir(namespace, table) + "/_log")
+        log = self._log_rows(namespace, table)
+        version = 1 if not log else log[-1]["version"] + 1
+        entry = {"version": version, "paths": list(paths), "partition_column": partition_column,
+                 "committed_at": dt.datetime.now(), "rows": rows, "tag": tag}
+        (self.spark.createDataFrame([tuple(entry[f.name] for f in _LOG_SCHEMA.fields)], _LOG_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(self.table_dir(namespace, table) + "/_log"))
+        log.append(entry)
         return version
 
     # -- read / write -------------------------------------------------------
