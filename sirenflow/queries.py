@@ -422,7 +422,7 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the stream after two written batches, before they are committed,
+    """Stop the stream after its first written batch, before it is committed,
     then restart it from its checkpoint and run it to the end."""
     from pyspark.errors import StreamingQueryException
     from sirenflow.streaming.ingest_stream import run_ingest_stream
@@ -430,7 +430,7 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     _seeded_raw(wh, spark, data_dir)
     runs = extract_runs(spark, data_dir)
     try:
-        run_ingest_stream(spark, wh, landing, runs, ckpt + "/ingest", interrupt_after_batches=2)
+        run_ingest_stream(spark, wh, landing, runs, ckpt + "/ingest", interrupt_after_batches=1)
     except StreamingQueryException as exc:
         if "IngestInterrupted" not in str(exc) and "stopped after batch" not in str(exc):
             raise

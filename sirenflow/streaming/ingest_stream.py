@@ -65,41 +65,56 @@ class StreamIngest:
         self.runs = runs.select("extract_id", "started_at")
         self.interrupt_after = interrupt_after_batches
         self.batches_done = 0
+        self.last_stamp: dt.datetime | None = None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        wh, spark = self.wh, batch.sparkSession
+        wh = self.wh
         pending = wh.read_or_none(*PENDING_TABLE, schema=PAGE_SCHEMA, before_tag=batch_id)
         pages = batch.select(*[F.col(f.name) for f in PAGE_SCHEMA.fields])
         if pending is not None:
             pages = pending.unionByName(pages)
         pages = pages.dropDuplicates(["extract_id", "page_no"]).persist()
         try:
-            states = run_states(pages).persist()
-            done = pages.join(states.where("state = 'complete'"), "extract_id").where(
-                F.col("page_no") < F.col("end_page_no")).drop("end_page_no", "state")
-            recs = decode_bodies(done).join(self.runs, "extract_id", "left")
-            checked = validate(recs, "load", keep=["extract_id", "page_no", "pos", "started_at", "fetched_at"])
-            checked = checked.persist()
-            base = wh.read(*RAW_TABLE, schema=RAW_SCHEMA, before_tag=batch_id)
-            stamp = self._stamp(base, pages)
-            if checked.limit(1).count() > 0:
-                wh.write(*REJECTED_TABLE, rejected_records(checked), tag=batch_id, append_to=batch_id)
-                wh.write(*RAW_TABLE, upsert_records(base, checked.where("valid"), stamp), tag=batch_id)
-            still_open = pages.join(states.where("state = 'open'").select("extract_id"), "extract_id", "left_semi")
-            wh.write(*PENDING_TABLE, still_open, tag=batch_id)
-            wh.write(*STREAM_RUNS_TABLE, states.where("state != 'open'").select(
-                "extract_id", "state", F.lit(batch_id).alias("batch_id")), tag=batch_id, append_to=batch_id)
-            checked.unpersist()
-            states.unpersist()
+            # One row per run with pages in flight: a handful, not data-sized.
+            states = run_states(pages).collect()
+            done = {r["extract_id"]: r["end_page_no"] for r in states if r["state"] == "complete"}
+            closed = [r for r in states if r["state"] != "open"]
+            open_runs = [r["extract_id"] for r in states if r["state"] == "open"]
+            if done:
+                self._merge(pages, done, batch_id)
+            wh.write(*PENDING_TABLE, pages.where(F.col("extract_id").isin(open_runs)), tag=batch_id)
+            if closed:
+                status = batch.sparkSession.createDataFrame(
+                    [(r["extract_id"], r["state"], batch_id) for r in closed],
+                    "extract_id bigint, state string, batch_id bigint")
+                wh.write(*STREAM_RUNS_TABLE, status, tag=batch_id, append_to=batch_id)
         finally:
             pages.unpersist()
         self.batches_done += 1
         if self.interrupt_after is not None and self.batches_done >= self.interrupt_after:
             raise IngestInterrupted(f"stopped after batch {batch_id} was written")
 
-    @staticmethod
-    def _stamp(base: DataFrame, pages: DataFrame) -> dt.datetime:
-        prev = base.agg(F.max("_loaded_at")).collect()[0][0]
+    def _merge(self, pages: DataFrame, done: dict, batch_id: int) -> None:
+        wh = self.wh
+        ends = pages.sparkSession.createDataFrame(list(done.items()), "extract_id bigint, end_page_no int")
+        taken = pages.join(F.broadcast(ends), "extract_id").where(F.col("page_no") < F.col("end_page_no"))
+        recs = decode_bodies(taken.drop("end_page_no")).join(self.runs, "extract_id", "left")
+        checked = validate(recs, "load", keep=["extract_id", "page_no", "pos", "started_at", "fetched_at"])
+        checked = checked.persist()
+        try:
+            base = wh.read(*RAW_TABLE, schema=RAW_SCHEMA, before_tag=batch_id)
+            stamp = self._stamp(base, pages)
+            wh.write(*REJECTED_TABLE, rejected_records(checked), tag=batch_id, append_to=batch_id)
+            wh.write(*RAW_TABLE, upsert_records(base, checked.where("valid"), stamp), tag=batch_id)
+            self.last_stamp = stamp
+        finally:
+            checked.unpersist()
+
+    def _stamp(self, base: DataFrame, pages: DataFrame) -> dt.datetime:
+        """This batch's load stamp: the newest fetch time, later than every earlier stamp."""
+        prev = self.last_stamp
+        if prev is None:
+            prev = base.agg(F.max("_loaded_at")).collect()[0][0]
         fetched = pages.agg(F.max("fetched_at")).collect()[0][0]
         stamp = fetched or dt.datetime(1970, 1, 1)
         if prev is not None and stamp <= prev:

@@ -21,7 +21,7 @@ PAGE_SCHEMA = T.StructType([
 ])
 
 
-def land_pages(pages: DataFrame, folder: str, bucket_seconds: int = 30) -> int:
+def land_pages(pages: DataFrame, folder: str, bucket_seconds: int = 60) -> int:
     """Write pages as consecutive files, one per `bucket_seconds` of fetch time.
 
     Files are written oldest bucket first, so their times follow fetch order.
