@@ -65,3 +65,12 @@ def hour_start(ts) -> Column:
     """The timestamp cut to its hour, still zone-free."""
     c = _col(ts)
     return day_start(c) + F.make_dt_interval(F.lit(0), F.hour(c))
+
+
+def timestamp_text(ts) -> Column:
+    """'YYYY-MM-DD HH:MM:SS', plus '.ffffff' (six digits) when there is a fraction."""
+    c = _col(ts)
+    frac = F.date_format(c, "SSSSSS")
+    return F.when(c.isNotNull(), F.concat(
+        F.date_format(c, "yyyy-MM-dd HH:mm:ss"),
+        F.when(frac != "000000", F.concat(F.lit("."), frac)).otherwise(F.lit(""))))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sirenflow.functions.jsonvalues import json_type, timestamp_value
 from sirenflow.functions.points import point_repr, point_wkt_xy
+from sirenflow.functions.timecalc import timestamp_text
 from sirenflow.operators.validation import parse_fields
 from sirenflow.plans.ingest import arrival_order, validated_records
 from sirenflow.schema import RECORD_FIELDS
@@ -98,6 +99,8 @@ def lost_corrections(pages: DataFrame, runs: DataFrame, raw: DataFrame) -> DataF
     j = valid.join(stored, "id")
 
     def text(c: str):
+        if dict(j.dtypes)[c] == "timestamp_ntz":
+            return timestamp_text(c)
         return F.col(c).cast("string")
 
     pairs = j.select("id", "_order", F.explode(F.array(*[
