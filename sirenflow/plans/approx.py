@@ -6,7 +6,7 @@ extra and per-day sketches could be stored and combined later.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirenflow.functions import micros_between, month_start
@@ -50,11 +50,12 @@ def heavy_hitter_addresses(staging: DataFrame, share: float = 0.01) -> DataFrame
     """
     keyed = staging.where(F.col("address").isNotNull()).select(address_key("address").alias("address_key"))
     keyed = keyed.where(F.col("address_key") != "")
-    counts = keyed.groupBy("address_key").agg(F.count(F.lit(1)).alias("approx_units"))
-    total = F.sum("approx_units").over(Window.partitionBy())
-    return (counts.withColumn("_n", total)
-            .where(F.col("approx_units") * 100 >= F.col("_n") * int(share * 100))
-            .select("address_key", "approx_units"))
+    counts = keyed.groupBy("address_key").agg(F.count(F.lit(1)).alias("approx_units")).persist()
+    # The total is one number; it comes back as a literal so the per-address
+    # table is filtered where it lies instead of gathered into one window.
+    total = counts.agg(F.sum("approx_units")).collect()[0][0] or 0
+    return counts.where(F.col("approx_units") * 100 >= F.lit(total) * int(round(share * 100))).select(
+        "address_key", "approx_units")
 
 
 def stratified_sample(staging: DataFrame, fraction: float = 0.01, seed: int = 42,

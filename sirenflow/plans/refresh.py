@@ -32,7 +32,7 @@ def write_clustered_fact(wh: Warehouse, fact: DataFrame) -> DataFrame:
     skips row groups by their statistics."""
     laid = fact.withColumn("incident_month", month_start("incident_date_id"))
     return wh.write(*FACT_TABLE, laid, partition_by="incident_month",
-                    sort_within=["supervisor_district", "battalion", "incident_date_id"])
+                    sort_within=["supervisor_district", "battalion", "incident_date_id"], by_range=True)
 
 
 def refresh_models(wh: Warehouse, raw: DataFrame | None = None, as_of=None,

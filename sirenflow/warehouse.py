@@ -142,7 +142,7 @@ class Warehouse:
     def write(self, namespace: str, table: str, df: DataFrame,
               partition_by: str | None = None, sort_within: list[str] | None = None,
               max_records_per_file: int | None = None, tag: int | None = None,
-              append_to: int | None = None) -> DataFrame:
+              append_to: int | None = None, by_range: bool = False) -> DataFrame:
         """Replace the table's content with `df` and return the table read back.
 
         With `partition_by`, files are split into one folder per value and
@@ -150,17 +150,14 @@ class Warehouse:
         gets no folder, so rewriting drops partitions left empty.
         `tag` labels the version (a streaming batch id). With `append_to`,
         the new files are added to the version current before that tag
-        instead of replacing it.
+        instead of replacing it. `by_range` range-partitions on the folder
+        and sort columns (for large tables, so a busy folder spans many
+        tasks); otherwise rows are hashed by the folder column, one task per
+        folder, which suits small tables such as the rollup.
         """
         set_name = _new_set()
         target = f"{self.table_dir(namespace, table)}/{set_name}"
-        out = df
-        if partition_by:
-            out = out.repartition(partition_by)
-            if sort_within:
-                out = out.sortWithinPartitions(partition_by, *sort_within)
-        elif sort_within:
-            out = out.sortWithinPartitions(*sort_within)
+        out = _laid_out(df, partition_by, sort_within, by_range)
         writer = out.write.mode("errorifexists")
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
@@ -179,7 +176,7 @@ class Warehouse:
 
     def replace_partitions(self, namespace: str, table: str, df: DataFrame,
                            partition_by: str, changed_values: DataFrame,
-                           sort_within: list[str] | None = None) -> DataFrame:
+                           sort_within: list[str] | None = None, by_range: bool = False) -> DataFrame:
         """Rewrite only the partitions named in `changed_values`.
 
         `df` holds the new rows of exactly those partitions. Folders of other
@@ -192,9 +189,7 @@ class Warehouse:
         kept = [p for p in head["paths"] if _value_of(p, partition_by) not in changed]
         set_name = _new_set()
         target = f"{self.table_dir(namespace, table)}/{set_name}"
-        out = df.repartition(partition_by)
-        if sort_within:
-            out = out.sortWithinPartitions(partition_by, *sort_within)
+        out = _laid_out(df, partition_by, sort_within, by_range)
         out.write.mode("errorifexists").partitionBy(partition_by).parquet(target)
         fresh = self._partition_paths(target, partition_by)
         self._commit(namespace, table, kept + fresh, partition_by, None)
@@ -213,6 +208,23 @@ class Warehouse:
         return sorted({f.rsplit("/", 1)[0] for f in files})
 
 
+def _laid_out(df: DataFrame, partition_by: str | None, sort_within: list[str] | None,
+              by_range: bool) -> DataFrame:
+    """Place rows for a partitioned write, then sort them within tasks.
+
+    Range partitioning on (folder, sort columns) keeps each folder in few,
+    sorted files while a large folder, such as a busy month, still spans many
+    tasks; it samples its input first. Hashing by the folder column puts each
+    folder in one task and file, which is right for small tables.
+    """
+    keys = ([partition_by] if partition_by else []) + list(sort_within or [])
+    if not keys:
+        return df
+    if partition_by:
+        df = df.repartitionByRange(*keys) if by_range else df.repartition(partition_by)
+    return df.sortWithinPartitions(*keys)
+
+
 def _new_set() -> str:
     return "part-set-" + dt.datetime.now().strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
