@@ -398,6 +398,10 @@ def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- streams over the landed pages --------------------------------------------
+# Landed files (one per minute of fetching) taken per micro-batch when catching up.
+STREAM_FILES_PER_TRIGGER = 4
+
+
 def _stream_setup(spark: SparkSession, data_dir: str):
     from sirenflow.streaming.landing import land_pages
     wh = Warehouse.scratch(spark)
@@ -418,7 +422,8 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from sirenflow.streaming.ingest_stream import run_ingest_stream
     wh, landing, ckpt = _stream_setup(spark, data_dir)
     _seeded_raw(wh, spark, data_dir)
-    return run_ingest_stream(spark, wh, landing, extract_runs(spark, data_dir), ckpt + "/ingest")
+    return run_ingest_stream(spark, wh, landing, extract_runs(spark, data_dir), ckpt + "/ingest",
+                             files_per_trigger=STREAM_FILES_PER_TRIGGER)
 
 
 def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -440,19 +445,19 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_first_seen_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     from sirenflow.streaming import live
     wh, landing, ckpt = _stream_setup(spark, data_dir)
-    live.start_first_seen(spark, wh, landing, ckpt + "/first_seen")
+    live.start_first_seen(spark, wh, landing, ckpt + "/first_seen", files_per_trigger=STREAM_FILES_PER_TRIGGER)
     return wh.read(*live.FIRST_SEEN_TABLE, schema=live.FIRST_SEEN_SCHEMA)
 
 
 def stream_hourly_district_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     from sirenflow.streaming import live
     wh, landing, ckpt = _stream_setup(spark, data_dir)
-    live.start_district_hours(spark, wh, landing, ckpt + "/hours")
+    live.start_district_hours(spark, wh, landing, ckpt + "/hours", files_per_trigger=STREAM_FILES_PER_TRIGGER)
     return live.hourly_volume(wh.read(*live.DISTRICT_HOURS_TABLE, schema=live.HOURS_SCHEMA))
 
 
 def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     from sirenflow.streaming import live
     wh, landing, ckpt = _stream_setup(spark, data_dir)
-    live.start_district_hours(spark, wh, landing, ckpt + "/hours")
+    live.start_district_hours(spark, wh, landing, ckpt + "/hours", files_per_trigger=STREAM_FILES_PER_TRIGGER)
     return live.delay_alerts(wh.read(*live.DISTRICT_HOURS_TABLE, schema=live.HOURS_SCHEMA))

@@ -7,6 +7,7 @@ trigger at most when `maxFilesPerTrigger` is set.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,10 +31,13 @@ def land_pages(pages: DataFrame, folder: str, bucket_seconds: int = 60) -> int:
     """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     bucket = F.floor(F.timestamp_diff("SECOND", epoch, F.col("fetched_at")) / bucket_seconds)
-    keyed = pages.dropDuplicates(["extract_id", "page_no"]).withColumn("_bucket", bucket)
-    buckets = [r["_bucket"] for r in keyed.select("_bucket").distinct().orderBy("_bucket").collect()]
-    for b in buckets:
-        (keyed.where(F.col("_bucket") == b)
-         .select(*[F.col(f.name).cast(f.dataType) for f in PAGE_SCHEMA.fields])
-         .coalesce(1).write.mode("append").parquet(folder))
+    keyed = (pages.dropDuplicates(["extract_id", "page_no"]).withColumn("_bucket", bucket)
+             .select("_bucket", *[F.col(f.name).cast(f.dataType) for f in PAGE_SCHEMA.fields])
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        buckets = [r["_bucket"] for r in keyed.select("_bucket").distinct().orderBy("_bucket").collect()]
+        for b in buckets:
+            keyed.where(F.col("_bucket") == b).drop("_bucket").coalesce(1).write.mode("append").parquet(folder)
+    finally:
+        keyed.unpersist()
     return len(buckets)
