@@ -33,16 +33,19 @@ def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar of every day from 2000-01-01 to the as-of date with its parts."""
     return models.date_dimension(spark, AS_OF)
 
 
 def incident_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident fact: one row per staged unit response with times and calendar parts; written and read back."""
     wh = Warehouse.scratch(spark)
     wh.create_namespaces()
     return wh.write("mart", "fact_incidents", models.incident_fact(stg_incidents(spark, data_dir), AS_OF))
 
 
 def incident_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact extended with staged rows dated after its newest date (rows loaded before the split form the old fact)."""
     wh = Warehouse.scratch(spark)
     wh.create_namespaces()
     out = incremental.fact_incremental(stg_incidents(spark, data_dir), AS_OF)
@@ -50,6 +53,7 @@ def incident_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incident_fact_incremental_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact extended by load stamp, so late, same-day and undated rows arrive."""
     wh = Warehouse.scratch(spark)
     wh.create_namespaces()
     out = incremental.fact_incremental_by_load(stg_incidents(spark, data_dir), AS_OF)
@@ -57,10 +61,12 @@ def incident_fact_incremental_by_load(spark: SparkSession, data_dir: str) -> Dat
 
 
 def fact_incremental_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows the date-based incremental fact misses, with the reason."""
     return incremental.fact_incremental_gap(stg_incidents(spark, data_dir), AS_OF)
 
 
 def staging_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging rebuilt in full from raw; written and read back."""
     wh = Warehouse.scratch(spark)
     wh.create_namespaces()
     return wh.write("staging", "stg_fire_incidents",
@@ -68,6 +74,7 @@ def staging_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging brought up to date with raw rows loaded after its newest stamp; written and read back."""
     wh = Warehouse.scratch(spark)
     wh.create_namespaces()
     out = incremental.staging_refresh(raw_incidents(spark, data_dir), stg_incidents(spark, data_dir))
@@ -96,33 +103,40 @@ def rollup_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_window_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rollup cells of the trailing 30-day report window."""
     return reports.report_window(models.daily_rollup(stg_incidents(spark, data_dir)), AS_OF)
 
 
 def response_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 newest and busiest (day, district, battalion) cells of the window."""
     return reports.response_time_report(models.daily_rollup(stg_incidents(spark, data_dir)), AS_OF)
 
 
 def district_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per district over the window: volume, per-day volume, mean of cell means, delayed share."""
     return reports.district_performance(models.daily_rollup(stg_incidents(spark, data_dir)), AS_OF)
 
 
 def publish_rollup_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registers the rollup as a view over staging that is resolved again on every read."""
     from sirenflow.plans.views import publish_rollup_view as publish
     return publish(spark, data_dir)
 
 
 # -- pages and ingest ----------------------------------------------------------
 def landed_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per record of every status-200 page, with its position."""
     return page_source.landed_records(api_pages(spark, data_dir)).select(
         "extract_id", "page_no", "pos", "record")
 
 
 def paged_scan_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extract run: complete, failed or incomplete, with pages, records and first error."""
     return page_source.scan_summary(api_pages(spark, data_dir), extract_runs(spark, data_dir))
 
 
 def ingest_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest every complete run into a copy of raw: validate, quarantine, upsert; returns raw."""
     wh = Warehouse.scratch(spark)
     return ingest_plan.ingest(wh, api_pages(spark, data_dir), extract_runs(spark, data_dir),
                               target=raw_incidents(spark, data_dir))
@@ -138,11 +152,13 @@ def ingest_single_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid records of complete runs with their text and reasons, to fix and replay."""
     v = ingest_plan.validated_records(api_pages(spark, data_dir), extract_runs(spark, data_dir))
     return ingest_plan.rejected_records(v)
 
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed record typed and validated, with the failing fields."""
     from sirenflow.operators.validation import validate
     from sirenflow.schema import RECORD_FIELDS
     recs = page_source.landed_records(api_pages(spark, data_dir))
@@ -151,6 +167,7 @@ def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_records_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation under the strict profile (date required, WKT points)."""
     from sirenflow.operators.validation import validate
     recs = page_source.landed_records(api_pages(spark, data_dir))
     v = validate(recs, "strict", keep=["extract_id", "page_no", "pos"])
@@ -159,6 +176,7 @@ def validate_records_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bulk_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid records appended unmerged, in files of at most 10,000 rows, and read back."""
     from sirenflow.schema import RECORD_FIELDS
     wh = Warehouse.scratch(spark)
     out = ingest_plan.bulk_load(wh, api_pages(spark, data_dir), extract_runs(spark, data_dir),
@@ -172,108 +190,134 @@ def bulk_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- analytics over staging and raw --------------------------------------------
 def hourly_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and response by weekday and hour of the alarm, for staffing."""
     return analytics.hourly_weekday_profile(stg_incidents(spark, data_dir))
 
 
 def monthly_district_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly units per district with the change from the previous calendar month."""
     return analytics.monthly_district_trend(stg_incidents(spark, data_dir))
 
 
 def rolling_7day_district_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-filled daily units per district with a trailing seven-day total."""
     return analytics.rolling_7day_district_volume(stg_incidents(spark, data_dir))
 
 
 def district_month_delay_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Districts ranked within each month by their share of delayed responses."""
     return analytics.district_month_delay_rank(stg_incidents(spark, data_dir))
 
 
 def battalion_response_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact nearest-rank median and 90th percentile response per battalion."""
     return analytics.battalion_response_percentiles(stg_incidents(spark, data_dir))
 
 
 def station_area_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units, incidents and committed hours per station area."""
     return analytics.station_area_workload(stg_incidents(spark, data_dir))
 
 
 def repeat_address_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 addresses with the most distinct incidents."""
     return analytics.repeat_address_top(stg_incidents(spark, data_dir))
 
 
 def multi_unit_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents that drew two or more units, with battalions and arrival spread."""
     return analytics.multi_unit_incidents(stg_incidents(spark, data_dir))
 
 
 def publication_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from incident to publication and to warehouse load, as a distribution."""
     return analytics.publication_lag_profile(raw_incidents(spark, data_dir))
 
 
 def weekend_weekday_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Response per quarter on weekends and weekdays via the fact and the calendar."""
     return analytics.weekend_weekday_response(stg_incidents(spark, data_dir), AS_OF)
 
 
 def neighborhood_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, share of units and mean response per neighborhood."""
     return analytics.neighborhood_distribution(stg_incidents(spark, data_dir))
 
 
 def district_quiet_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """District-days without any incident between two dates."""
     return analytics.district_quiet_days(stg_incidents(spark, data_dir))
 
 
 def point_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per 0.01-degree cell from the stored point text."""
     return analytics.point_grid_density(stg_incidents(spark, data_dir))
 
 
 def first_arriving_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per incident: the first unit on scene and the time from first alarm."""
     return analytics.first_arriving_unit(stg_incidents(spark, data_dir))
 
 
 def response_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """District-days whose mean response is far above the previous four weeks."""
     return analytics.response_anomaly_days(stg_incidents(spark, data_dir))
 
 
 def address_incident_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chains of incidents at one address, each within 24 hours of the previous."""
     return analytics.address_incident_chains(stg_incidents(spark, data_dir))
 
 
 def near_duplicate_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident numbers probably reporting one event, linked transitively."""
     return analytics.near_duplicate_incidents(stg_incidents(spark, data_dir))
 
 
 def longest_incidents_per_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five longest unit responses per district."""
     return analytics.longest_incidents_per_district(stg_incidents(spark, data_dir))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, distinct values and bounds of every raw column."""
     return analytics.column_profile(raw_incidents(spark, data_dir))
 
 
 def text_variant_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dimension values that differ only in case or surrounding spaces."""
     return analytics.text_variant_report(raw_incidents(spark, data_dir))
 
 
 def daily_citywide_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per day for the whole city."""
     return analytics.daily_citywide_summary(stg_incidents(spark, data_dir))
 
 
 def fact_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows by why they do or do not find a calendar day."""
     return analytics.fact_date_coverage(stg_incidents(spark, data_dir), AS_OF)
 
 
 def point_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored point text read back into longitude and latitude."""
     return analytics.point_parse(raw_incidents(spark, data_dir))
 
 
 # -- audits and merges ----------------------------------------------------------
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unique-id and required-column checks of raw and staging."""
     return audit.constraint_audit({"raw_incidents": raw_incidents(spark, data_dir),
                                    "stg_incidents": stg_incidents(spark, data_dir)})
 
 
 def staging_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids missing on either side, and staged rows that differ from raw."""
     return audit.reconcile(raw_incidents(spark, data_dir), stg_incidents(spark, data_dir))
 
 
 def load_high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The marks incremental models compare against, and raw rows after them."""
     return audit.load_high_water_marks(raw_incidents(spark, data_dir), stg_incidents(spark, data_dir))
 
 
@@ -300,6 +344,7 @@ def upsert_first_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging with raw rows loaded from 2025-12-10 replacing rows by id."""
     from sirenflow.functions.timecalc import ntz_literal
     from sirenflow.operators.merge import keyed_replace as replace
     from sirenflow.schema import STAGING_COLUMNS
@@ -319,6 +364,7 @@ def staging_table_like(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clustered_fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact written by month, sorted by district, battalion and date; read back."""
     from sirenflow.plans.refresh import write_clustered_fact
     wh = Warehouse.scratch(spark)
     wh.create_namespaces()
@@ -326,12 +372,14 @@ def clustered_fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging refresh, calendar, fact and rollup written in order; row count per table."""
     from sirenflow.plans.refresh import refresh_models as refresh
     wh = Warehouse.scratch(spark)
     return refresh(wh, raw_incidents(spark, data_dir), AS_OF, staging=stg_incidents(spark, data_dir))
 
 
 def daily_refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest, refresh every model, write both reports; returns the district report."""
     from sirenflow.plans.refresh import daily_refresh
     wh = Warehouse.scratch(spark)
     return daily_refresh(wh, api_pages(spark, data_dir), extract_runs(spark, data_dir), AS_OF,
@@ -340,60 +388,74 @@ def daily_refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- page-level reports -------------------------------------------------------
 def lookback_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records dated on or after their run's lookback bound."""
     return page_reports.lookback_filter(api_pages(spark, data_dir), extract_runs(spark, data_dir))
 
 
 def extract_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: newest times, lag behind the run, out-of-window and undated records."""
     return page_reports.extract_freshness(api_pages(spark, data_dir), extract_runs(spark, data_dir))
 
 
 def point_repr_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each present point rendered as the raw table stores it."""
     return page_reports.point_repr_text(api_pages(spark, data_dir))
 
 
 def point_wkt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each object point rendered as WKT from its first two coordinates."""
     return page_reports.point_wkt(api_pages(spark, data_dir))
 
 
 def unknown_fields_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields the API sent that the schema does not know, by JSON kind."""
     return page_reports.unknown_fields_report(api_pages(spark, data_dir))
 
 
 def page_overlap_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids delivered more than once within one run."""
     return page_reports.page_overlap_duplicates(api_pages(spark, data_dir))
 
 
 def lost_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-sent values the first-payload upsert would discard."""
     return page_reports.lost_corrections(api_pages(spark, data_dir), extract_runs(spark, data_dir),
                                          raw_incidents(spark, data_dir))
 
 
 # -- approximate, sampled and learned -------------------------------------------
 def approx_distinct_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct incidents per district and month (HLL sketches)."""
     return approx.approx_distinct_incidents(stg_incidents(spark, data_dir))
 
 
 def approx_response_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate response percentiles per battalion with bounded rank error."""
     return approx.approx_response_quantiles(stg_incidents(spark, data_dir))
 
 
 def heavy_hitter_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses holding at least one percent of all unit responses."""
     return approx.heavy_hitter_addresses(stg_incidents(spark, data_dir))
 
 
 def stratified_incident_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible one-percent sample drawn independently in every district."""
     return approx.stratified_sample(stg_incidents(spark, data_dir))
 
 
 def incident_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point locations grouped into eight hotspots by k-means."""
     return learning.incident_hotspot_clusters(stg_incidents(spark, data_dir))
 
 
 def delayed_response_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out metrics of a classifier predicting delayed responses."""
     return learning.delayed_response_classifier(stg_incidents(spark, data_dir))
 
 
 def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next 14 days of units per district from the same weekdays of the last four weeks."""
     return learning.daily_volume_forecast(stg_incidents(spark, data_dir), AS_OF)
 
 
@@ -443,6 +505,7 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_first_seen_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per id, from the page stream: first arrival, copies and runs."""
     from sirenflow.streaming import live
     wh, landing, ckpt = _stream_setup(spark, data_dir)
     live.start_first_seen(spark, wh, landing, ckpt + "/first_seen", files_per_trigger=STREAM_FILES_PER_TRIGGER)
@@ -450,6 +513,7 @@ def stream_first_seen_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_district_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live units per district and alarm hour, each id counted once."""
     from sirenflow.streaming import live
     wh, landing, ckpt = _stream_setup(spark, data_dir)
     live.start_district_hours(spark, wh, landing, ckpt + "/hours", files_per_trigger=STREAM_FILES_PER_TRIGGER)
@@ -457,6 +521,7 @@ def stream_hourly_district_volume(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """District-hours, from the page stream, where most responses were delayed."""
     from sirenflow.streaming import live
     wh, landing, ckpt = _stream_setup(spark, data_dir)
     live.start_district_hours(spark, wh, landing, ckpt + "/hours", files_per_trigger=STREAM_FILES_PER_TRIGGER)
