@@ -65,11 +65,19 @@ def default_loaded_at(target: DataFrame, pages: DataFrame) -> dt.datetime:
     return stamp
 
 
-def upsert_records(target: DataFrame, valid: DataFrame, loaded_at) -> DataFrame:
-    """Merge valid, ordered records into the raw table (one row per id)."""
+def upsert_records(target: DataFrame, valid: DataFrame, loaded_at, dedupe_target: bool = True) -> DataFrame:
+    """Merge valid, ordered records into the raw table (one row per id).
+
+    A raw table written by this library holds one row per id already; only a
+    table from elsewhere, which may repeat an id, needs `dedupe_target` (an
+    extra aggregation over the whole table).
+    """
     batch = valid.select(*RECORD_FIELDS, arrival_order().alias("_order"))
+    base = target.select(*RAW_COLUMNS)
+    if dedupe_target:
+        base = base.dropDuplicates(["id"])
     return upsert_first_payload(
-        target.select(*RAW_COLUMNS).dropDuplicates(["id"]), batch, key="id", order="_order",
+        base, batch, key="id", order="_order",
         update_columns=["data_loaded_at"], loaded_at=loaded_at, columns=RAW_COLUMNS)
 
 
@@ -83,7 +91,8 @@ def ingest(warehouse: Warehouse, pages: DataFrame, runs: DataFrame, loaded_at=No
     when a record is invalid; write the merged raw table as a new version.
     """
     warehouse.create_namespaces()
-    if target is None:
+    owned = target is None
+    if owned:
         warehouse.create_if_absent(*RAW_TABLE, RAW_SCHEMA)
         target = warehouse.read(*RAW_TABLE, schema=RAW_SCHEMA)
     validated = validated_records(pages, runs, dedupe_pages=False).persist(StorageLevel.MEMORY_AND_DISK)
@@ -95,7 +104,7 @@ def ingest(warehouse: Warehouse, pages: DataFrame, runs: DataFrame, loaded_at=No
         warehouse.write(*RUN_STATUS_TABLE, scan_summary(pages, runs))
         warehouse.write(*REJECTED_TABLE, rejected_records(validated).dropDuplicates(
             ["extract_id", "page_no", "pos"]))
-        merged = upsert_records(target, validated.where("valid"), loaded_at)
+        merged = upsert_records(target, validated.where("valid"), loaded_at, dedupe_target=not owned)
         return warehouse.write(*RAW_TABLE, merged)
     finally:
         validated.unpersist()
