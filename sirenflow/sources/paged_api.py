@@ -3,7 +3,7 @@
     spark.dataSource.register(PagedJsonSource)
     pages = (spark.read.format("paged_json")
              .option("url", "https://host/resource.json").option("page_size", 50000)
-             .option("since", "2025-11-20T03:21:23").option("extract_id", 7)
+             .option("started_at", "2025-12-20T03:21:23.468417").option("extract_id", 7)
              .option("partitions", 4).load())
 
 The result has the landed-page shape (extract_id, page_no, page_offset,
@@ -12,6 +12,8 @@ ingest unchanged. Task i of n fetches pages i, i+n, i+2n, ... and stops at the
 first empty page or non-200 response, which it keeps as a row. Requests ask
 for a stable order by id, so pages neither overlap nor skip rows. `partitions`
 caps the parallel load on the API; a failed task is retried by Spark.
+Without a `since` option the bound is `started_at` minus `lookback_days`
+(30), cut to whole seconds, and records dated on or after it are requested.
 
 For `file://` URLs the `url` is a template with `{offset}` and `{limit}`, and a
 missing file reads as an empty page; this serves landed copies and tests.
@@ -29,6 +31,14 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 PAGE_DDL = ("extract_id bigint, page_no int, page_offset bigint, status int, "
             "fetched_at timestamp_ntz, body string")
 
+# Days an extraction looks back from its start.
+LOOKBACK_DAYS = 30
+
+
+def lookback_since(started_at: dt.datetime, days: int = LOOKBACK_DAYS) -> str:
+    """The API's date bound: `days` before the run start, cut to whole seconds."""
+    return (started_at - dt.timedelta(days=days)).strftime("%Y-%m-%dT%H:%M:%S")
+
 
 def _fetch(url: str, offset: int, limit: int, since: str | None, timeout: float) -> tuple[int, str]:
     if url.startswith("file://"):
@@ -61,6 +71,9 @@ class PagedJsonReader(DataSourceReader):
         self.url = options["url"]
         self.page_size = int(options.get("page_size", 50000))
         self.since = options.get("since")
+        if self.since is None and options.get("started_at"):
+            started = dt.datetime.fromisoformat(options["started_at"])
+            self.since = lookback_since(started, int(options.get("lookback_days", LOOKBACK_DAYS)))
         self.extract_id = int(options.get("extract_id", 0))
         self.tasks = max(1, int(options.get("partitions", 4)))
         self.timeout = float(options.get("timeout", 180))

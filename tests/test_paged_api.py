@@ -36,3 +36,9 @@ def test_first_page_empty_gives_no_rows(spark):
     folder = tempfile.mkdtemp(prefix="pages-")
     pages = _read(spark, folder, 2, 3)
     assert page_source.counted_records(pages, None).count() == 0
+
+
+def test_lookback_bound_is_whole_seconds():
+    import datetime as dt
+    from sirenflow.sources.paged_api import lookback_since
+    assert lookback_since(dt.datetime(2025, 12, 20, 3, 21, 23, 468417)) == "2025-11-20T03:21:23"
