@@ -17,8 +17,6 @@ from sirenflow.schema import (
     RECORD_FIELDS, REQUIRED_FIELDS, STRICT_REQUIRED_FIELDS, TEXT_FIELDS, TIME_FIELDS,
 )
 
-RECORD_VARIANTS = ", ".join(f"`{f}` variant" for f in RECORD_FIELDS)
-
 # Profiles: which fields are required and how the point is rendered.
 PROFILES = {
     "load": {"required": REQUIRED_FIELDS, "point": "repr"},
@@ -27,8 +25,15 @@ PROFILES = {
 
 
 def parse_fields(records: DataFrame, record_col: str = "record") -> DataFrame:
-    """Add `_f`, the record parsed into one VARIANT per known field."""
-    return records.withColumn("_f", F.from_json(F.col(record_col), RECORD_VARIANTS))
+    """Add `_f`, the record parsed once into one VARIANT per known field.
+
+    A field that is absent gives NULL; a JSON null gives a VARIANT null, so
+    the two stay apart. Text that is not JSON parses to NULL, and every
+    field of it is then absent.
+    """
+    v = F.try_parse_json(F.col(record_col))
+    return records.withColumn(
+        "_f", F.struct(*[F.variant_get(v, f"$.{f}", "variant").alias(f) for f in RECORD_FIELDS]))
 
 
 def _field(name: str):

@@ -54,6 +54,20 @@ def taken_pages(pages: DataFrame) -> DataFrame:
             .withColumn("run_status", status))
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Spread page rows over the session's cores when the scan gives fewer splits.
+
+    A page body holds up to thousands of records, and a Parquet file with one
+    row group is one split; decoding and validating its records in a single
+    task would leave the other cores idle. The round-robin shuffle moves the
+    bodies once, before they are exploded.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def decode_bodies(pages: DataFrame, on_malformed: str = "fail") -> DataFrame:
     """One row per element of each status-200 page's JSON array.
 
@@ -62,7 +76,7 @@ def decode_bodies(pages: DataFrame, on_malformed: str = "fail") -> DataFrame:
     a status-200 body that is not a JSON array stops the job with an error
     naming the page; with "skip" such pages give no rows.
     """
-    ok = pages.where(F.col("status") == 200)
+    ok = spread(pages.where(F.col("status") == 200))
     arr = F.from_json("body", "array<string>")
     if on_malformed == "fail":
         arr = F.when(arr.isNull(), F.raise_error(F.format_string(
