@@ -62,6 +62,8 @@ def spread(pages: DataFrame) -> DataFrame:
     task would leave the other cores idle. The round-robin shuffle moves the
     bodies once, before they are exploded.
     """
+    if pages.isStreaming:
+        return pages
     cores = pages.sparkSession.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < cores:
         return pages.repartition(cores)
