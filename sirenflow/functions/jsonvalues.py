@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMERIC = r"(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))"
+# Variant type names a JSON number can take.
+NUMERIC_KINDS = r"(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))"
 
 # A zone-free timestamp as text: a date, or a date and time with an optional
 # fraction. Offsets, 'Z', spaces and partial values do not match.
@@ -21,7 +22,7 @@ def json_type(v: Column) -> Column:
     """JSON kind of a variant: string, number, boolean, null, object or array."""
     k = kind(v)
     return (F.when(k == "STRING", "string")
-            .when(k.rlike("^" + _NUMERIC + "$"), "number")
+            .when(k.rlike("^" + NUMERIC_KINDS + "$"), "number")
             .when(k == "BOOLEAN", "boolean")
             .when(k == "VOID", "null")
             .when(k.startswith("OBJECT"), "object")
@@ -32,31 +33,6 @@ def is_string(v: Column) -> Column:
     return kind(v) == "STRING"
 
 
-def is_json_null(v: Column) -> Column:
-    return kind(v) == "VOID"
-
-
-def is_missing_or_null(v: Column) -> Column:
-    return v.isNull() | is_json_null(v)
-
-
-def is_object(v: Column) -> Column:
-    return F.coalesce(kind(v).startswith("OBJECT"), F.lit(False))
-
-
-def is_number(v: Column) -> Column:
-    return F.coalesce(kind(v).rlike("^" + _NUMERIC + "$"), F.lit(False))
-
-
-def is_number_array(v: Column) -> Column:
-    """A JSON array whose elements are all numbers (an empty array included)."""
-    k = kind(v)
-    shape = k.rlike("^ARRAY<(" + _NUMERIC + "|VOID)>$")
-    values = F.try_variant_get(v, "$", "array<double>")
-    no_nulls = ~F.exists(values, lambda x: x.isNull())
-    return F.coalesce(shape & no_nulls, F.lit(False))
-
-
 def text_value(v: Column) -> Column:
     """The string when the value is a JSON string, else NULL."""
     return F.when(is_string(v), F.variant_get(v, "$", "string"))
@@ -68,11 +44,3 @@ def timestamp_value(v: Column) -> Column:
     return F.when(s.rlike(TIMESTAMP_TEXT), s.try_cast("timestamp_ntz"))
 
 
-def text_ok(v: Column) -> Column:
-    """True when absent, JSON null or a JSON string."""
-    return is_missing_or_null(v) | F.coalesce(is_string(v), F.lit(False))
-
-
-def timestamp_ok(v: Column) -> Column:
-    """True when absent, JSON null, or a string naming a zone-free instant."""
-    return is_missing_or_null(v) | timestamp_value(v).isNotNull()

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sirenflow.functions.jsonvalues import is_number, is_number_array, is_object, is_string, kind
+from sirenflow.functions.jsonvalues import NUMERIC_KINDS, kind
 
 
 def double_text(x: Column) -> Column:
@@ -42,40 +42,6 @@ def _coordinates(point: Column) -> Column:
     return F.try_variant_get(point, "$.coordinates", "array<double>")
 
 
-def is_geojson_point(point: Column) -> Column:
-    """An object with a string `type` and an all-numeric `coordinates` list."""
-    return (is_object(point)
-            & F.coalesce(is_string(F.variant_get(point, "$.type", "variant")), F.lit(False))
-            & is_number_array(F.variant_get(point, "$.coordinates", "variant")))
-
-
-def point_repr(point: Column, point_json: Column) -> Column:
-    """The stored text of a point given as VARIANT plus its original JSON text.
-
-    `point_json` is only read for objects that are not GeoJSON points, so the
-    original key order survives.
-    """
-    coords = F.transform(_coordinates(point), double_text)
-    geo = F.format_string(
-        "{'type': '%s', 'coordinates': [%s]}",
-        F.variant_get(point, "$.type", "string"), F.array_join(coords, ", "))
-    empty = kind(point) == "OBJECT<>"
-    return (F.when(~is_object(point) | empty, F.lit(None).cast("string"))
-            .when(is_geojson_point(point), geo)
-            .otherwise(point_json))
-
-
-def point_wkt_xy(point: Column) -> tuple[Column, Column, Column]:
-    """(x, y, wkt) from the first two coordinates; all NULL with fewer than two numbers."""
-    first = F.variant_get(point, "$.coordinates[0]", "variant")
-    second = F.variant_get(point, "$.coordinates[1]", "variant")
-    ok = is_object(point) & is_number(first) & is_number(second)
-    x = F.when(ok, F.variant_get(first, "$", "double"))
-    y = F.when(ok, F.variant_get(second, "$", "double"))
-    wkt = F.when(ok, F.format_string("POINT(%s %s)", double_text(x), double_text(y)))
-    return x, y, wkt
-
-
 # The stored point rendering, read back: the numbers between the brackets.
 STORED_POINT = r"^\{'type': 'Point', 'coordinates': \[([^\]]*)\]\}$"
 
@@ -102,9 +68,9 @@ def stored_point_decimals(text: Column) -> tuple[Column, Column]:
     return lon, lat
 
 
-# Staged forms: the JSON kinds of a point's parts are computed once as
-# columns (`point_part_columns`), then both renderings read those columns.
-# Spark keeps the two projections apart rather than repeat costly kind checks.
+# The JSON kinds of a point's parts are computed once as columns
+# (`point_part_columns`), then both renderings read those columns; Spark keeps
+# the two projections apart rather than repeat the kind checks.
 PART_NAMES = ("_pk", "_ptk", "_pck", "_pc", "_p0k", "_p1k")
 
 
@@ -120,7 +86,7 @@ def point_part_columns(point: Column) -> list[Column]:
     ]
 
 
-_NUM = r"(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))"
+
 
 
 def _obj(k: Column) -> Column:
@@ -128,13 +94,17 @@ def _obj(k: Column) -> Column:
 
 
 def _num(k: Column) -> Column:
-    return F.coalesce(k.rlike("^" + _NUM + "$"), F.lit(False))
+    return F.coalesce(k.rlike("^" + NUMERIC_KINDS + "$"), F.lit(False))
 
 
 def repr_from_parts(point: Column, point_json: Column) -> Column:
-    """`point_repr` reading the columns of `point_part_columns`."""
+    """The stored text of a point from the columns of `point_part_columns`.
+
+    `point_json` (the point's original JSON text) is only read for objects
+    that are not GeoJSON points, so their key order survives.
+    """
     pk, ptk, pck, pc = F.col("_pk"), F.col("_ptk"), F.col("_pck"), F.col("_pc")
-    numeric = F.coalesce(pck.rlike("^ARRAY<(" + _NUM + "|VOID)>$") & ~F.exists(pc, lambda x: x.isNull()),
+    numeric = F.coalesce(pck.rlike("^ARRAY<(" + NUMERIC_KINDS + "|VOID)>$") & ~F.exists(pc, lambda x: x.isNull()),
                          F.lit(False))
     geo_ok = _obj(pk) & F.coalesce(ptk == "STRING", F.lit(False)) & numeric
     geo = F.format_string("{'type': '%s', 'coordinates': [%s]}",
@@ -146,7 +116,7 @@ def repr_from_parts(point: Column, point_json: Column) -> Column:
 
 
 def wkt_from_parts(point: Column) -> tuple[Column, Column, Column]:
-    """`point_wkt_xy` reading the columns of `point_part_columns`."""
+    """(x, y, wkt) from the first two coordinates; all NULL with fewer than two numbers."""
     ok = _obj(F.col("_pk")) & _num(F.col("_p0k")) & _num(F.col("_p1k"))
     x = F.when(ok, F.variant_get(point, "$.coordinates[0]", "double"))
     y = F.when(ok, F.variant_get(point, "$.coordinates[1]", "double"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirenflow.functions.jsonvalues import json_type, timestamp_value
-from sirenflow.functions.points import point_repr, point_wkt_xy
+from sirenflow.functions.points import point_part_columns, repr_from_parts, wkt_from_parts
 from sirenflow.functions.timecalc import timestamp_text
 from sirenflow.operators.validation import parse_fields
 from sirenflow.plans.ingest import arrival_order, validated_records
@@ -50,18 +50,20 @@ def point_repr_text(pages: DataFrame) -> DataFrame:
     """Stored rendering of each present point; non-objects give NULL."""
     recs = parse_fields(landed_records(pages)).where(F.col("_f.point").isNotNull())
     p = F.col("_f.point")
-    is_obj = F.coalesce(F.schema_of_variant(p).startswith("OBJECT"), F.lit(False))
-    return recs.select("extract_id", "page_no", "pos", is_obj.alias("is_object"),
-                       point_repr(p, F.get_json_object("record", "$.point")).alias("point"))
+    staged = recs.select("extract_id", "page_no", "pos", "record", "_f", *point_part_columns(p))
+    is_obj = F.coalesce(F.col("_pk").startswith("OBJECT"), F.lit(False))
+    return staged.select("extract_id", "page_no", "pos", is_obj.alias("is_object"),
+                         repr_from_parts(p, F.get_json_object("record", "$.point")).alias("point"))
 
 
 def point_wkt(pages: DataFrame) -> DataFrame:
     """WKT of each object-valued point from its first two coordinates."""
     recs = parse_fields(landed_records(pages))
     p = F.col("_f.point")
-    recs = recs.where(F.coalesce(F.schema_of_variant(p).startswith("OBJECT"), F.lit(False)))
-    x, y, wkt = point_wkt_xy(p)
-    return recs.select("extract_id", "page_no", "pos", x.alias("x"), y.alias("y"), wkt.alias("wkt"))
+    staged = recs.select("extract_id", "page_no", "pos", "_f", *point_part_columns(p)).where(
+        F.coalesce(F.col("_pk").startswith("OBJECT"), F.lit(False)))
+    x, y, wkt = wkt_from_parts(p)
+    return staged.select("extract_id", "page_no", "pos", x.alias("x"), y.alias("y"), wkt.alias("wkt"))
 
 
 def unknown_fields_report(pages: DataFrame) -> DataFrame:
