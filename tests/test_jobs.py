@@ -117,3 +117,49 @@ def test_lookback_filter(spark, sf001):
         key = (r.extract_id, r.page_no, r.pos)
         in_window = r.incident_date is not None and r.incident_date >= since[r.extract_id]
         assert (key in kept) == in_window
+
+
+def _ts_text(v):
+    if v is None:
+        return None
+    if isinstance(v, dt.datetime):
+        return v.strftime("%Y-%m-%d %H:%M:%S") + (f".{v.microsecond:06d}" if v.microsecond else "")
+    return str(v)
+
+
+def test_lost_corrections(spark, sf001):
+    con = duckdb.connect()
+    runs = [e for (e,) in con.sql(f"select extract_id from '{sf001}/extract_runs.parquet' "
+                                  f"order by started_at, extract_id").fetchall()]
+    pages = con.sql(f"select distinct extract_id, page_no, status, body from '{sf001}/api_pages.parquet' "
+                    f"order by extract_id, page_no").fetchall()
+    raw = {r["id"]: r for r in _rows(f"select * from '{sf001}/raw_incidents.parquet'")}
+    fields = [f for f in RAW_COLUMNS if f not in ("id", "data_loaded_at", "_loaded_at")]
+    found = {}
+    for eid in runs:
+        recs, complete = [], False
+        for e, _, status, body in pages:
+            if e != eid:
+                continue
+            if status != 200:
+                break
+            arr = json.loads(body)
+            if arr == []:
+                complete = True
+                break
+            recs.extend(arr)
+        if not complete:
+            continue
+        for rec in recs:
+            errs, out = model_validate(rec)
+            if errs or out["id"] not in raw:
+                continue
+            stored = raw[out["id"]]
+            for f in fields:
+                if out[f] != stored[f]:
+                    key = (out["id"], f)
+                    n = found.get(key, (None, None, 0))[2]
+                    found[key] = (_ts_text(stored[f]), _ts_text(out[f]), n + 1)
+    got = {(r.id, r.field): (r.stored_value, r.latest_value, r.times_sent)
+           for r in queries.lost_corrections(spark, sf001).collect()}
+    assert got == found
