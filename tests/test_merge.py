@@ -1,5 +1,7 @@
 """Upsert, keyed replace and the incremental models on hand-computed cases."""
 
+# Every record, page body and error page in this file is made up for the tests.
+
 import datetime as dt
 
 from pyspark.sql import functions as F

@@ -1,5 +1,7 @@
 """Rollup, reports, fact and calendar on hand-computed edge cases."""
 
+# Every record, page body and error page in this file is made up for the tests.
+
 import datetime as dt
 from decimal import Decimal
 

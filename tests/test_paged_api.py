@@ -1,5 +1,7 @@
 """The paged API source over file pages the test writes."""
 
+# Every record, page body and error page in this file is made up for the tests.
+
 import json
 import os
 import tempfile

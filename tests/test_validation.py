@@ -1,5 +1,7 @@
 """Record validation, point renderings and paging, on invented records."""
 
+# Every record, page body and error page in this file is made up for the tests.
+
 import json
 
 import pytest
@@ -107,6 +109,7 @@ def test_failed_and_empty_runs(spark):
 
 def test_malformed_200_body_fails(spark):
     from pyspark.errors import PySparkException
+    # A deliberately broken body, made up for this test.
     pages = _pages(spark, [(1, 0, 200, "<html>not json</html>")])
     with pytest.raises(Exception) as info:
         page_source.landed_records(pages).collect()
