@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes. Timestamps are zone-free (TIMESTAMP_NTZ), so the
 # session zone only matters for clock reads; UTC keeps them reproducible.
@@ -63,7 +64,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
             raise ValueError("set spark.checkpoint.dir to a shared folder the executors can reach")
         current = tempfile.mkdtemp(prefix="sirenflow-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
-    sc.setCheckpointDir(current)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(current)
     return current
 
 
@@ -76,3 +78,42 @@ def cut_lineage(df):
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+class Scratch:
+    """Intermediate tables of one job, as Parquet in the shared checkpoint folder.
+
+    `save` runs a plan once and returns a reader of its rows, so later steps
+    neither repeat it nor depend on the executors that ran it. The shuffle
+    files behind a saved table are released as soon as it is written. The
+    folder is this object's own and goes when the application ends.
+    """
+
+    _RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.root = f"{checkpoint_dir(spark)}/scratch-{uuid.uuid4().hex}"
+        path = spark._jvm.org.apache.hadoop.fs.Path(self.root)
+        self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs.deleteOnExit(path)
+        self._saved = 0
+
+    def save(self, df: DataFrame) -> DataFrame:
+        self._saved += 1
+        path = f"{self.root}/{self._saved}"
+        before = self.spark.conf.get(self._RELEASE, None)
+        self.spark.conf.set(self._RELEASE, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            if before is None:
+                self.spark.conf.unset(self._RELEASE)
+            else:
+                self.spark.conf.set(self._RELEASE, before)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop_older(self, keep: int = 1) -> None:
+        """Remove this job's saved tables but the newest `keep`; nothing may read them any more."""
+        for n in range(1, self._saved - keep + 1):
+            self._fs.delete(self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{n}"), True)
