@@ -11,6 +11,9 @@ starts are in the sample of both. So
    too, by all 50 bytes, and merged;
 3. among suffixes with equal prefixes, those of the first document stay.
 
+A text that an earlier document has word for word goes before all that: none
+of its suffixes can tell more than those of the first copy.
+
 Names are 64-bit hashes, so equal ones are brought together without ranks
 that would have to be agreed on by the whole cluster.
 """
@@ -35,6 +38,10 @@ PERIOD, COVER = 31, (1, 5, 11, 24, 25, 27)
 SAMPLE = WINDOW - PERIOD + 1
 #: Of a sampled name so many bytes are kept beside its bucket; chance matches only cost time.
 SAMPLE_BYTES = 5
+#: Of a window's name; a bucket adds the bits that tell its windows from those of other buckets.
+WINDOW_BYTES = 7
+#: Ids of up to so many whole copies travel to every task; beyond it they are joined.
+MAX_BROADCAST_COPIES = 2_000_000
 
 
 class _Texts:
@@ -78,10 +85,15 @@ def _places(parts) -> np.ndarray:
 
 
 def _cut(text: str, at) -> tuple[int, int, int, bytes]:
-    """Size, bytes removed, their runs, and what is left without the windows at some places."""
+    """Size, bytes removed, their runs, and what is left without the windows at some places.
+
+    `at` is null if nothing repeats and empty if everything does.
+    """
     raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
     if at is None:
         return len(raw), 0, 0, raw.tobytes()
+    if not len(at):
+        return len(raw), len(raw), 1, b""
     edges, starts = np.zeros(len(raw) + 1, np.int64), _places(at)
     edges[starts] += 1
     edges[starts + WINDOW] -= 1
@@ -94,6 +106,13 @@ def _merged(found: DataFrame) -> DataFrame:
     return found.groupBy("id").agg(F.collect_list("at").alias("at"))
 
 
+def _whole_copies(long: DataFrame) -> DataFrame:
+    """Ids of texts that a document with a smaller key has too."""
+    texts = long.select("doc", "id", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    first = texts.groupBy("a", "b").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return texts.join(first, ["a", "b"]).where("doc > first").select("id").distinct()
+
+
 def _elsewhere(doc: np.ndarray, h: np.ndarray) -> np.ndarray:
     return groups_with(doc != first_doc(doc, h), h)
 
@@ -124,13 +143,16 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", oth
     buckets = max(16, size * len(COVER) // PERIOD // BUCKET_STRINGS)
 
     def samples(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in small_batches(frames, chars=12_000_000):
+        for part in small_batches(frames, chars=6_000_000):
             t = _Texts(part["text"])
             places = np.flatnonzero(t.sampled())
             yield pack(part["doc"].to_numpy(), part["id"].to_numpy(), t.owner[places], t.names(places, SAMPLE),
                        t.at[places], buckets, SAMPLE_BYTES)
 
     long = rows.where(F.octet_length("text") >= WINDOW).select(order, "id", "text")
+    copies = scratch.save(_whole_copies(long))
+    few = copies.count() <= MAX_BROADCAST_COPIES
+    long = long.join(F.broadcast(copies) if few else copies, "id", "left_anti").select("doc", "id", "text")
     hits = scratch.save(_merged(by_bucket(long.mapInPandas(samples, PACKED), buckets, _elsewhere)))
 
     def windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -138,11 +160,13 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", oth
             t = _Texts(part["text"])
             places = t.shared_windows([_places(x) for x in part["at"]])
             yield pack(part["doc"].to_numpy(), part["id"].to_numpy(), t.owner[places], t.names(places, WINDOW),
-                       t.at[places], buckets)
+                       t.at[places], buckets, WINDOW_BYTES)
 
     shared = long.join(hits, "id").select("doc", "id", "text", "at")
     repeated = scratch.save(_merged(by_bucket(shared.mapInPandas(windows, PACKED), buckets, _earlier)))
 
+    repeated = repeated.unionByName(copies.withColumn("at", F.array().cast("array<binary>")))
+
     def cut(text: str, at) -> tuple:
         *counts, kept = _cut(text, at)
         return *counts, kept.decode("utf-8", "ignore") if as_text else kept

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 #: A bucket gets about this many strings.
-BUCKET_STRINGS = 3_000_000
+BUCKET_STRINGS = 1_500_000
 PACKED = "bucket int, docs binary, ids binary, owner binary, hash binary, at binary"
 
 
