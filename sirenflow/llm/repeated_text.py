@@ -20,7 +20,8 @@ that would have to be agreed on by the whole cluster.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -40,6 +41,8 @@ SAMPLE = WINDOW - PERIOD + 1
 SAMPLE_BYTES = 5
 #: Of a window's name; a bucket adds the bits that tell its windows from those of other buckets.
 WINDOW_BYTES = 7
+#: Windows are named and compared in so many passes, which bounds what is on disk at once.
+PASSES = 3
 #: Ids of up to so many whole copies travel to every task; beyond it they are joined.
 MAX_BROADCAST_COPIES = 2_000_000
 
@@ -55,10 +58,13 @@ class _Texts:
         self.owner = np.repeat(np.arange(len(raw), dtype=np.int32), self.sizes)
         self.at = np.arange(len(self.owner)) - self.starts[self.owner]
 
+    def words(self) -> np.ndarray:
+        """The eight bytes from each place as a number."""
+        return np.lib.stride_tricks.as_strided(self.bytes[:8].view("<u8"), (len(self.bytes) - 7,), (1,))
+
     def names(self, places: np.ndarray, size: int) -> np.ndarray:
         """Hashes of the `size` bytes from each place, combined from those of eight bytes."""
-        words = np.lib.stride_tricks.as_strided(self.bytes.view(np.uint8)[:8].view("<u8"),
-                                                (len(self.bytes) - 7,), (1,))
+        words = self.words()
         h = np.full(len(places), 0x9E3779B97F4A7C15, np.uint64)
         for k in [*range(0, size - 7, 8), *([size - 8] if size % 8 else [])]:
             h = (h ^ words[places + k]) * np.uint64(0xBF58476D1CE4E5B9)
@@ -155,15 +161,25 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", oth
     long = long.join(F.broadcast(copies) if few else copies, "id", "left_anti").select("doc", "id", "text")
     hits = scratch.save(_merged(by_bucket(long.mapInPandas(samples, PACKED), buckets, _elsewhere)))
 
-    def windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in small_batches(frames, chars=4_000_000):
-            t = _Texts(part["text"])
-            places = t.shared_windows([_places(x) for x in part["at"]])
-            yield pack(part["doc"].to_numpy(), part["id"].to_numpy(), t.owner[places], t.names(places, WINDOW),
-                       t.at[places], buckets, WINDOW_BYTES)
-
-    shared = long.join(hits, "id").select("doc", "id", "text", "at")
-    repeated = scratch.save(_merged(by_bucket(shared.mapInPandas(windows, PACKED), buckets, _earlier)))
+    def windows(turn: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+        def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for part in small_batches(frames, chars=6_000_000):
+                t = _Texts(part["text"])
+                places = t.shared_windows([_places(x) for x in part["at"]])
+                # Equal windows begin alike and so have the same turn.
+                mixed = t.words()[places] * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)
+                places = places[mixed % np.uint64(PASSES) == turn]
+                yield pack(part["doc"].to_numpy(), part["id"].to_numpy(), t.owner[places], t.names(places, WINDOW),
+                           t.at[places], buckets, WINDOW_BYTES)
+        return run
+
+    texts = Scratch(docs.sparkSession)
+    shared = texts.save(long.join(hits, "id").select("doc", "id", "text", "at"))
+    found = [scratch.save(_merged(by_bucket(shared.mapInPandas(windows(n), PACKED), buckets, _earlier)))
+             for n in range(PASSES)]
+    texts.drop_older(keep=0)
+    repeated = scratch.save(reduce(DataFrame.unionByName, found).groupBy("id").agg(
+        F.flatten(F.collect_list("at")).alias("at")))
 
     repeated = repeated.unionByName(copies.withColumn("at", F.array().cast("array<binary>")))
 
