@@ -23,7 +23,7 @@ PROJECTIONS = 48
 #: A candidate lies in at least this share of a query's windows.
 COLLISIONS = 0.6
 #: Windows grow by this factor until so many candidates are found for each result, and this share of the block.
-GROWTH, PER_RESULT, SHARE = 1.3, 4, 0.2
+GROWTH, PER_RESULT, SHARE = 1.3, 5, 0.25
 BLOCK, QUERY_BLOCK, LEAST_BLOCKS = 32_768, 8_192, 16
 
 
@@ -41,15 +41,17 @@ class Index:
         values = np.column_stack((vectors, rest)) @ self.directions
         self.order = np.argsort(values, axis=0).T.astype(np.int32)
         self.values = np.sort(values, axis=0).T
-        self.first_width = longest * 0.25
+        self.longest = longest
 
     def candidates(self, queries: np.ndarray, wanted: int) -> list[np.ndarray]:
         """For each query the vectors that collide with it often enough."""
         many = len(self.vectors)
         wanted = min(many, max(PER_RESULT * wanted, int(SHARE * many)))
-        middle = (queries @ self.directions[:-1]).T
+        # As long as the longest vector, a query is told apart best; its order of vectors stays.
+        scaled = queries * (self.longest / np.sqrt((queries ** 2).sum(axis=1)))[:, None]
+        middle = (scaled @ self.directions[:-1]).T
         found: list[np.ndarray] = [np.arange(many)] * len(queries)
-        live, width = np.arange(len(queries)), self.first_width
+        live, width = np.arange(len(queries)), self.longest * 0.25
         while len(live) and wanted < many:
             low = np.stack([np.searchsorted(v, m[live] - width) for v, m in zip(self.values, middle)])
             high = np.stack([np.searchsorted(v, m[live] + width) for v, m in zip(self.values, middle)])
