@@ -10,7 +10,7 @@ NUMERIC_KINDS = r"(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))"
 
 # A zone-free timestamp as text: a date, or a date and time with an optional
 # fraction. Offsets, 'Z', spaces and partial values do not match.
-TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d{1,9})?)?$"
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d+)?)?\z"
 
 
 def kind(v: Column) -> Column:

@@ -32,6 +32,19 @@ def rounded_unscaled(num, den, scale: int) -> Column:
     return F.when(d > 0, F.when(n < 0, -q).otherwise(q))
 
 
+def mean_decimal(total, count, scale: int, precision: int) -> Column:
+    """total / count as an exact decimal, rounded half away from zero; NULL without a count.
+
+    `div` gives a bigint, so whole units and the rest are divided apart:
+    only the rest is scaled up.
+    """
+    n, d = _col(total).cast("decimal(38,0)"), _col(count).cast("decimal(38,0)")
+    whole = F.when(d > 0, F.call_function("div", n, d))
+    rest = n - whole * d
+    return (whole + decimal_from_unscaled(rounded_unscaled(rest, d, scale), scale, precision)).cast(
+        f"decimal({precision},{scale})")
+
+
 def round_ratio(num, den, scale: int = 2) -> Column:
     """round(num / den, scale) as double, exact and half away from zero.
 

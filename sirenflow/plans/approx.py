@@ -6,6 +6,9 @@ extra and per-day sketches could be stored and combined later.
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,7 +57,8 @@ def heavy_hitter_addresses(staging: DataFrame, share: float = 0.01) -> DataFrame
     # The total is one number; it comes back as a literal so the per-address
     # table is filtered where it lies instead of gathered into one window.
     total = counts.agg(F.sum("approx_units")).collect()[0][0] or 0
-    return counts.where(F.col("approx_units") * 100 >= F.lit(total) * int(round(share * 100))).select(
+    least = Fraction(str(share)) * total
+    return counts.where(F.col("approx_units") >= math.ceil(least)).select(
         "address_key", "approx_units")
 
 

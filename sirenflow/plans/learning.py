@@ -93,27 +93,29 @@ def delayed_response_classifier(staging: DataFrame, reg_param: float = 0.01) ->
 
 
 def daily_volume_forecast(staging: DataFrame, as_of=None, horizon: int = 14,
-                          weeks: int = 4) -> DataFrame:
+                          half_life_weeks: float = 2.0) -> DataFrame:
     """Forecast daily units per district for `horizon` days after `as_of`.
 
     Seasonal mean: each forecast day takes the mean of the same weekday over
-    the last `weeks` weeks of history up to `as_of` (days without incidents
-    count as zero). Returns (supervisor_district, day, forecast_units,
+    the whole history up to `as_of` (days without incidents count as zero).
+    A day weighs half as much for every `half_life_weeks` it lies back. Returns (supervisor_district, day, forecast_units,
     history_days).
     """
     end = as_date(as_of)
-    start = end - dt.timedelta(days=7 * weeks - 1)
     rows = staging.where(F.col("incident_date").isNotNull() & F.col("supervisor_district").isNotNull())
     day = F.col("incident_date").cast("date")
-    daily = rows.where((day >= F.lit(str(start)).cast("date")) & (day <= F.lit(str(end)).cast("date"))) \
+    daily = rows.where(day <= F.lit(str(end)).cast("date")) \
         .groupBy("supervisor_district", day.alias("day")).agg(F.count(F.lit(1)).alias("units"))
     districts = rows.select("supervisor_district").distinct()
+    first = daily.agg(F.min("day")).first()[0] or end
     hist_days = districts.select("supervisor_district", F.explode(F.sequence(
-        F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date"))).alias("day"))
+        F.lit(str(first)).cast("date"), F.lit(str(end)).cast("date"))).alias("day"))
     filled = hist_days.join(daily, ["supervisor_district", "day"], "left").withColumn(
         "units", F.coalesce("units", F.lit(0)))
+    age = F.date_diff(F.lit(str(end)).cast("date"), "day")
+    weight = F.pow(F.lit(0.5), age / (7 * half_life_weeks))
     by_dow = filled.groupBy("supervisor_district", sunday_zero_dow("day").alias("dow")).agg(
-        F.avg("units").alias("forecast_units"), F.count(F.lit(1)).alias("history_days"))
+        (F.sum(weight * F.col("units")) / F.sum(weight)).alias("forecast_units"), F.count(F.lit(1)).alias("history_days"))
     future = districts.select("supervisor_district", F.explode(F.sequence(
         F.lit(str(end + dt.timedelta(days=1))).cast("date"),
         F.lit(str(end + dt.timedelta(days=horizon))).cast("date"))).alias("day"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenflow.functions import (
-    day_start, decimal_from_unscaled, micros_between, round_ratio, rounded_unscaled,
+    day_start, mean_decimal, micros_between, round_ratio,
     seconds_between, sunday_zero_dow,
 )
 from sirenflow.schema import (
@@ -136,10 +136,10 @@ def daily_rollup(staging: DataFrame) -> DataFrame:
     agg = _rollup_aggregates(
         rollup_cells(staging),
         [day_start("incident_date").alias("incident_date_id"), "supervisor_district", "battalion"])
-    mean_unscaled = rounded_unscaled(F.col("_sum_us"), F.col("_n_resp") * F.lit(1_000_000), 10)
+    mean = mean_decimal(F.col("_sum_us"), F.col("_n_resp") * F.lit(1_000_000), 10, 22)
     return agg.select(
         "incident_date_id", "supervisor_district", "battalion", "total_incidents",
-        decimal_from_unscaled(mean_unscaled, 10, 22).alias("avg_response_time_seconds"),
+        mean.alias("avg_response_time_seconds"),
         "delayed_responses",
         round_ratio(F.col("delayed_responses") * 100, F.col("total_incidents"), 2)
         .alias("delayed_response_percentage"),

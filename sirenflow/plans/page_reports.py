@@ -12,7 +12,7 @@ from sirenflow.functions.timecalc import timestamp_text
 from sirenflow.operators.validation import parse_fields
 from sirenflow.plans.ingest import arrival_order, validated_records
 from sirenflow.schema import RECORD_FIELDS
-from sirenflow.sources.pages import decode_bodies, distinct_pages, landed_records, taken_pages
+from sirenflow.sources.pages import decode_bodies, distinct_pages, is_empty_array, landed_records
 
 
 def lookback_filter(pages: DataFrame, runs: DataFrame) -> DataFrame:
@@ -25,9 +25,10 @@ def lookback_filter(pages: DataFrame, runs: DataFrame) -> DataFrame:
 
 def extract_freshness(pages: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run with pages: newest times, lag behind the run, out-of-lookback and undated records."""
-    taken = taken_pages(distinct_pages(pages))
-    before_end = taken.where(F.col("end_page_no").isNull() | (F.col("page_no") < F.col("end_page_no")))
-    recs = parse_fields(decode_bodies(before_end.drop("run_status", "end_page_no", "end_status")))
+    good = distinct_pages(pages).where("status = 200")
+    ends = good.where(is_empty_array(F.col("body"))).groupBy("extract_id").agg(F.min("page_no").alias("end_page_no"))
+    before_end = good.join(ends, "extract_id", "left").where("end_page_no is null or page_no < end_page_no")
+    recs = parse_fields(decode_bodies(before_end.drop("end_page_no")))
     recs = recs.select("extract_id",
                        timestamp_value(F.col("_f.alarm_dttm")).alias("alarm"),
                        timestamp_value(F.col("_f.data_loaded_at")).alias("dla"),

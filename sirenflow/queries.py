@@ -143,9 +143,11 @@ def ingest_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_single_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily ingest of the newest extract run."""
+    """The daily ingest of the newest complete extract run; raw as it is if there is none."""
     runs = extract_runs(spark, data_dir)
-    newest = runs.orderBy(F.desc("started_at"), F.desc("extract_id")).first()["extract_id"]
+    complete = page_source.run_ends(api_pages(spark, data_dir)).where("end_status = 200")
+    done = runs.join(complete, "extract_id", "left_semi")
+    newest = (done if done.take(1) else runs).orderBy(F.desc("started_at"), F.desc("extract_id")).first()["extract_id"]
     wh = Warehouse.scratch(spark)
     return ingest_plan.ingest_single_run(wh, api_pages(spark, data_dir), runs, newest,
                                          target=raw_incidents(spark, data_dir))

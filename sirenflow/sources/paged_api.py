@@ -77,21 +77,19 @@ class PagedJsonReader(DataSourceReader):
         self.extract_id = int(options.get("extract_id", 0))
         self.tasks = max(1, int(options.get("partitions", 4)))
         self.timeout = float(options.get("timeout", 180))
-        self.max_pages = int(options.get("max_pages_per_task", 1_000_000))
 
     def partitions(self):
         return [InputPartition(i) for i in range(self.tasks)]
 
     def read(self, partition):
         page = partition.value
-        for _ in range(self.max_pages):
+        while True:
             offset = page * self.page_size
             status, body = _fetch(self.url, offset, self.page_size, self.since, self.timeout)
             yield (self.extract_id, page, offset, status, dt.datetime.now(), body)
             if status != 200 or _is_empty(body):
                 return
             page += self.tasks
-        raise RuntimeError(f"no empty page after {self.max_pages} pages in task {partition.value}")
 
 
 class PagedJsonSource(DataSource):

@@ -11,18 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Bodies longer than this cannot be an empty JSON array, so they are not
-# parsed when looking for the page that ends a run.
-_SHORT_BODY = 64
-
-
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """One row per (extract_id, page_no); re-landed copies of a page are dropped."""
     return pages.dropDuplicates(["extract_id", "page_no"])
 
 
-def _is_empty_array(body: Column) -> Column:
-    return (F.length(body) < _SHORT_BODY) & (F.json_array_length(body) == 0)
+def is_empty_array(body: Column) -> Column:
+    """Whether a body is `[]`, with any white space; the match stops at the first other character."""
+    return body.rlike(r"^\s*\[\s*\]\s*\z")
 
 
 def run_ends(pages: DataFrame) -> DataFrame:
@@ -31,7 +27,7 @@ def run_ends(pages: DataFrame) -> DataFrame:
     Columns: extract_id, end_page_no, end_status. Runs without such a page
     have no row.
     """
-    ends = pages.where((F.col("status") != 200) | _is_empty_array(F.col("body")))
+    ends = pages.where((F.col("status") != 200) | is_empty_array(F.col("body")))
     return (ends.groupBy("extract_id")
             .agg(F.min(F.struct("page_no", "status")).alias("e"))
             .select("extract_id", F.col("e.page_no").alias("end_page_no"),
@@ -55,19 +51,13 @@ def taken_pages(pages: DataFrame) -> DataFrame:
 
 
 def spread(pages: DataFrame) -> DataFrame:
-    """Spread page rows over the session's cores when the scan gives fewer splits.
+    """Spread page rows over the cluster before their records are decoded.
 
     A page body holds up to thousands of records, and a Parquet file with one
-    row group is one split; decoding and validating its records in a single
-    task would leave the other cores idle. The round-robin shuffle moves the
-    bodies once, before they are exploded.
+    row group is one split. Pages are dealt by run and number, which pages
+    that were freed of repeats already are, so they move only once.
     """
-    if pages.isStreaming:
-        return pages
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
+    return pages if pages.isStreaming else pages.repartition("extract_id", "page_no")
 
 
 def decode_bodies(pages: DataFrame, on_malformed: str = "fail") -> DataFrame:

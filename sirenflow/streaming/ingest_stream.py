@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from sirenflow.plans.ingest import RAW_TABLE, REJECTED_TABLE, rejected_records, upsert_records
 from sirenflow.operators.validation import validate
 from sirenflow.schema import RAW_COLUMNS, RAW_SCHEMA
-from sirenflow.sources.pages import decode_bodies
+from sirenflow.sources.pages import decode_bodies, is_empty_array
 from sirenflow.streaming.landing import PAGE_SCHEMA
 from sirenflow.warehouse import Warehouse
 
@@ -41,19 +41,14 @@ class IngestInterrupted(RuntimeError):
 
 def run_states(pages: DataFrame) -> DataFrame:
     """Per run: 'complete', 'failed' or 'open', and the empty page's number."""
-    empty = (F.col("status") == 200) & (F.length("body") < 64) & (F.json_array_length("body") == 0)
+    empty = (F.col("status") == 200) & is_empty_array(F.col("body"))
     g = pages.groupBy("extract_id").agg(
         F.min(F.when(empty, F.col("page_no"))).alias("end_page_no"),
         F.min(F.when(F.col("status") != 200, F.col("page_no"))).alias("error_page_no"))
-    seen = pages.join(g, "extract_id").where(
-        F.col("end_page_no").isNotNull() & (F.col("page_no") < F.col("end_page_no"))
-    ).groupBy("extract_id").agg(F.count_distinct("page_no").alias("before_end"))
-    j = g.join(seen, "extract_id", "left")
     failed = F.col("error_page_no").isNotNull() & (
         F.col("end_page_no").isNull() | (F.col("error_page_no") < F.col("end_page_no")))
-    complete = (~failed & F.col("end_page_no").isNotNull()
-                & (F.coalesce("before_end", F.lit(0)) == F.col("end_page_no")))
-    return j.select("extract_id", "end_page_no",
+    complete = ~failed & F.col("end_page_no").isNotNull()
+    return g.select("extract_id", "end_page_no",
                     F.when(failed, "failed").when(complete, "complete").otherwise("open").alias("state"))
 
 
