@@ -24,6 +24,8 @@ PROJECTIONS = 48
 COLLISIONS = 0.6
 #: Windows grow by this factor until so many candidates are found for each result, and this share of the block.
 GROWTH, PER_RESULT, SHARE = 1.3, 5, 0.25
+#: Half the width of the first windows, as a share of the longest vector.
+FIRST_WIDTH = 0.8
 BLOCK, QUERY_BLOCK, LEAST_BLOCKS = 32_768, 8_192, 16
 
 
@@ -39,8 +41,8 @@ class Index:
         rest = np.sqrt(np.maximum(longest ** 2 - (vectors ** 2).sum(axis=1), 0))
         self.directions = _directions(vectors.shape[1] + 1)
         values = np.column_stack((vectors, rest)) @ self.directions
-        self.order = np.argsort(values, axis=0).T.astype(np.int32)
-        self.values = np.sort(values, axis=0).T
+        self.order = np.ascontiguousarray(np.argsort(values, axis=0).T)
+        self.values = np.ascontiguousarray(np.sort(values, axis=0).T)
         self.longest = longest
 
     def candidates(self, queries: np.ndarray, wanted: int) -> list[np.ndarray]:
@@ -51,7 +53,7 @@ class Index:
         scaled = queries * (self.longest / np.sqrt((queries ** 2).sum(axis=1)))[:, None]
         middle = (scaled @ self.directions[:-1]).T
         found: list[np.ndarray] = [np.arange(many)] * len(queries)
-        live, width = np.arange(len(queries)), self.longest * 0.25
+        live, width = np.arange(len(queries)), self.longest * FIRST_WIDTH
         while len(live) and wanted < many:
             low = np.stack([np.searchsorted(v, m[live] - width) for v, m in zip(self.values, middle)])
             high = np.stack([np.searchsorted(v, m[live] + width) for v, m in zip(self.values, middle)])
@@ -98,13 +100,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec
         if not len(rows) or not len(ask):
             return pd.DataFrame(columns=["query_id", "id", "score"])
         ids, x, q = rows["id"].to_numpy(), np.stack(rows["v"]), np.stack(ask["v"])
-        out = []
+        asked, found, scores = [], [], []
         for name, one, near in zip(ask["id"], q, Index(x, longest).candidates(q, k + 1)):
             near = near[ids[near] != name]
-            score = (x[near] * one).sum(axis=1)
+            score = x[near] @ one
             best = np.lexsort((ids[near], -score))[:k]
-            out.append(pd.DataFrame({"query_id": name, "id": ids[near][best], "score": score[best]}))
-        return pd.concat(out, ignore_index=True)
+            asked.append(np.full(len(best), name))
+            found.append(ids[near][best])
+            scores.append(score[best])
+        return pd.DataFrame(dict(zip(("query_id", "id", "score"), map(np.concatenate, (asked, found, scores)))))
 
     found = data.groupBy("b", "q").cogroup(wanted.groupBy("b", "q")).applyInPandas(
         search, "query_id long, id long, score double")
