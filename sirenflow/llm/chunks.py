@@ -17,8 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sirenflow.llm.shared_strings import BUCKET_STRINGS, PACKED, by_bucket, first_doc, pack
-from sirenflow.llm.text import per_text, small_batches, text_or_empty
+from sirenflow.llm.shared_strings import BUCKET_STRINGS, PACKED, by_bucket, earlier, pack, told_apart
+from sirenflow.llm.text import per_text, small_batches
 from sirenflow.session import Scratch
 
 #: Bytes the gear hash looks back on; also the least size of a chunk.
@@ -65,7 +65,7 @@ def _cut(text: str, at) -> tuple[int, int, int, str]:
     edges = cuts(raw)
     if at is None:
         return len(raw), len(edges) - 1, 0, text
-    runs = _repeated_runs(edges, {p for x in at for p in np.frombuffer(x, "<i4").tolist()})
+    runs = _repeated_runs(edges, set(np.frombuffer(at, "<i4").tolist()))
     left = b"".join(raw[a:b] for a, b in zip([0, *(b for _, b in runs)], [*(a for a, _ in runs), len(raw)]))
     return len(raw), len(edges) - 1, len(raw) - len(left), left.decode("utf-8", "ignore")
 
@@ -79,9 +79,7 @@ def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "te
     null keys are the last. A character cut in two goes as a whole.
     """
     scratch = Scratch(docs.sparkSession)
-    rows = docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text")).select(
-        "key", F.xxhash64("key", "text").alias("id"), "text")
-    order = F.coalesce(F.col("key").cast("long"), F.lit(2 ** 63 - 1)).alias("doc")
+    rows = told_apart(docs, key, text)
     size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = max(16, size // (2 * REACH) // BUCKET_STRINGS)
 
@@ -94,14 +92,12 @@ def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "te
                 owner.append(np.full(len(edges) - 1, k))
                 digest += [xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(edges, edges[1:])]
                 at += edges[:-1]
-            yield pack(part["doc"].to_numpy(), part["id"].to_numpy(), np.concatenate(owner),
-                       np.array(digest, np.uint64), np.array(at, np.int64), buckets)
+            yield pack(part, np.concatenate(owner), np.array(digest, np.uint64), np.array(at, np.int64), buckets)
 
-    packed = rows.where(F.octet_length("text") >= SHORTEST_RUN).select(order, "id", "text").mapInPandas(chunks, PACKED)
-    found = by_bucket(packed, buckets, lambda doc, h: doc > first_doc(doc, h))
-    repeated = scratch.save(found.groupBy("id").agg(F.collect_list("at").alias("at")))
+    packed = rows.where(F.octet_length("text") >= SHORTEST_RUN).select("doc", "id", "text").mapInPandas(chunks, PACKED)
+    repeated = scratch.save(by_bucket(packed, buckets, earlier))
 
     parts = per_text(lambda: lambda texts, places: map(_cut, texts, places),
                      "struct<n_bytes:long,n_chunks:long,n_removed:long,text:string>")
-    return rows.join(repeated, "id", "left").select("key", parts("text", "at").alias("p")).select(
+    return rows.join(repeated, ["doc", "id"], "left").select("key", parts("text", "at").alias("p")).select(
         F.col("key").alias(key), "p.*")

@@ -28,8 +28,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sirenflow.llm.shared_strings import BUCKET_STRINGS, PACKED, by_bucket, first_doc, groups_with, pack
-from sirenflow.llm.text import per_text, small_batches, text_or_empty
+from sirenflow.llm.shared_strings import (BUCKET_STRINGS, MAX_BROADCAST, PACKED, by_bucket, earlier, elsewhere, pack,
+                                          told_apart)
+from sirenflow.llm.text import per_text, small_batches
 from sirenflow.session import Scratch
 
 WINDOW = 50
@@ -38,13 +39,11 @@ PERIOD, COVER = 31, (1, 5, 11, 24, 25, 27)
 #: What is left of a window behind a sampled place in its first PERIOD bytes.
 SAMPLE = WINDOW - PERIOD + 1
 #: Of a sampled name so many bytes are kept beside its bucket; chance matches only cost time.
-SAMPLE_BYTES = 5
+SAMPLE_BYTES = 4
 #: Of a window's name; a bucket adds the bits that tell its windows from those of other buckets.
 WINDOW_BYTES = 7
 #: Windows are named and compared in so many passes, which bounds what is on disk at once.
 PASSES = 3
-#: Ids of up to so many whole copies travel to every task; beyond it they are joined.
-MAX_BROADCAST_COPIES = 2_000_000
 
 
 class _Texts:
@@ -108,23 +107,11 @@ def _cut(text: str, at) -> tuple[int, int, int, bytes]:
     return len(raw), int(gone.sum()), spans, raw[~gone].tobytes()
 
 
-def _merged(found: DataFrame) -> DataFrame:
-    return found.groupBy("id").agg(F.collect_list("at").alias("at"))
-
-
 def _whole_copies(long: DataFrame) -> DataFrame:
-    """Ids of texts that a document with a smaller key has too."""
+    """(doc, id) of texts that a document with a smaller key has too."""
     texts = long.select("doc", "id", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
     first = texts.groupBy("a", "b").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1")
-    return texts.join(first, ["a", "b"]).where("doc > first").select("id").distinct()
-
-
-def _elsewhere(doc: np.ndarray, h: np.ndarray) -> np.ndarray:
-    return groups_with(doc != first_doc(doc, h), h)
-
-
-def _earlier(doc: np.ndarray, h: np.ndarray) -> np.ndarray:
-    return doc > first_doc(doc, h)
+    return texts.join(first, ["a", "b"]).where("doc > first").select("doc", "id").distinct()
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", others: list[str] | None = None,
@@ -141,10 +128,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", oth
     don't count as earlier than each other, and null keys are the last.
     """
     scratch = Scratch(docs.sparkSession)
-    rows = docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text"),
-                       F.struct(*others or [F.lit(None)]).alias("others")).select(
-        "key", F.xxhash64("key", "text").alias("id"), "text", "others")
-    order = F.coalesce(F.col("key").cast("long"), F.lit(2 ** 63 - 1)).alias("doc")
+    rows = told_apart(docs, key, text, F.struct(*others or [F.lit(None)]).alias("others"))
     size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = max(16, size * len(COVER) // PERIOD // BUCKET_STRINGS)
 
@@ -152,35 +136,32 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", oth
         for part in small_batches(frames, chars=6_000_000):
             t = _Texts(part["text"])
             places = np.flatnonzero(t.sampled())
-            yield pack(part["doc"].to_numpy(), part["id"].to_numpy(), t.owner[places], t.names(places, SAMPLE),
-                       t.at[places], buckets, SAMPLE_BYTES)
+            yield pack(part, t.owner[places], t.names(places, SAMPLE), t.at[places], buckets, SAMPLE_BYTES)
 
-    long = rows.where(F.octet_length("text") >= WINDOW).select(order, "id", "text")
+    long = rows.where(F.octet_length("text") >= WINDOW).select("doc", "id", "text")
     copies = scratch.save(_whole_copies(long))
-    few = copies.count() <= MAX_BROADCAST_COPIES
-    long = long.join(F.broadcast(copies) if few else copies, "id", "left_anti").select("doc", "id", "text")
-    hits = scratch.save(_merged(by_bucket(long.mapInPandas(samples, PACKED), buckets, _elsewhere)))
+    few = copies.count() <= MAX_BROADCAST
+    long = long.join(F.broadcast(copies) if few else copies, ["doc", "id"], "left_anti").select("doc", "id", "text")
+    hits = scratch.save(by_bucket(long.mapInPandas(samples, PACKED), buckets, elsewhere))
 
     def windows(turn: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
         def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for part in small_batches(frames, chars=6_000_000):
                 t = _Texts(part["text"])
-                places = t.shared_windows([_places(x) for x in part["at"]])
+                places = t.shared_windows([_places([x]) for x in part["at"]])
                 # Equal windows begin alike and so have the same turn.
                 mixed = t.words()[places] * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)
                 places = places[mixed % np.uint64(PASSES) == turn]
-                yield pack(part["doc"].to_numpy(), part["id"].to_numpy(), t.owner[places], t.names(places, WINDOW),
-                           t.at[places], buckets, WINDOW_BYTES)
+                yield pack(part, t.owner[places], t.names(places, WINDOW), t.at[places], buckets, WINDOW_BYTES)
         return run
 
     texts = Scratch(docs.sparkSession)
-    shared = texts.save(long.join(hits, "id").select("doc", "id", "text", "at"))
-    found = [scratch.save(_merged(by_bucket(shared.mapInPandas(windows(n), PACKED), buckets, _earlier)))
+    shared = texts.save(long.join(hits, ["doc", "id"]).select("doc", "id", "text", "at"))
+    found = [scratch.save(by_bucket(shared.mapInPandas(windows(n), PACKED), buckets, earlier))
              for n in range(PASSES)]
     texts.drop_older(keep=0)
-    repeated = scratch.save(reduce(DataFrame.unionByName, found).groupBy("id").agg(
-        F.flatten(F.collect_list("at")).alias("at")))
-
+    repeated = scratch.save(reduce(DataFrame.unionByName, found).groupBy("doc", "id").agg(
+        F.collect_list("at").alias("at")))
     repeated = repeated.unionByName(copies.withColumn("at", F.array().cast("array<binary>")))
 
     def cut(text: str, at) -> tuple:
@@ -190,5 +171,5 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", oth
     parts = per_text(lambda: lambda texts, places: map(cut, texts, places),
                      f"struct<n_bytes:long,n_removed:long,n_spans:long,kept:{'string' if as_text else 'binary'}>")
     more = ["others"] if others else []
-    return rows.join(repeated, "id", "left").select("key", *more, parts("text", "at").alias("p")).select(
+    return rows.join(repeated, ["doc", "id"], "left").select("key", *more, parts("text", "at").alias("p")).select(
         F.col("key").alias(key), "p.*", *more)

@@ -1,9 +1,12 @@
 """Which strings of many documents occur in which other ones.
 
 Texts give far too many strings to shuffle one row each. A task packs the
-hashes of a few megabytes of text into one row per bucket; a bucket gets equal
-hashes from everywhere and answers with rows per document. What a bucket holds
-grows with the text, so the number of buckets does too.
+hashes of a few megabytes of text into one row per bucket. A bucket gets equal
+hashes from everywhere, picks strings, and packs them again, now by document.
+What a bucket holds grows with the text, so the number of buckets does too.
+
+Numbers are packed as differences in planes of one byte, and only as many
+planes as the largest needs, so that most of them compress to nothing.
 """
 
 from __future__ import annotations
@@ -13,73 +16,79 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sirenflow.llm.text import text_or_empty
+from sirenflow.session import Scratch
 
 #: A bucket gets about this many strings.
 BUCKET_STRINGS = 1_500_000
-PACKED = "bucket int, docs binary, ids binary, owner binary, hash binary, at binary"
+PACKED = "bucket int, n int, docs binary, ids binary, at binary, hash binary"
+#: Up to so many repeated keys, or ids of copies, travel to every task.
+MAX_BROADCAST = 2_000_000
 
 
-def pack(docs: np.ndarray, ids: np.ndarray, owner: np.ndarray, hashes: np.ndarray, at: np.ndarray, buckets: int,
-         hash_bytes: int = 8) -> pd.DataFrame:
-    """One row per bucket from strings given by owner, hash and place.
+def told_apart(docs: DataFrame, key: str, text: str, *others) -> DataFrame:
+    """(key, doc long, id long, text) and other columns: `doc` orders rows, with `id` it names them.
 
-    An owner is a number into `docs`, which orders documents, and `ids`,
-    under which answers about a document return. Of each hash the bucket number and the `hash_bytes` lowest bytes are kept,
-    in planes of one byte, which compress better.
+    Null keys come last. Only rows whose key occurs more than once need an
+    `id`, a hash of their text; zero costs nothing to pass around.
     """
-    bucket = ((hashes >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    rows = []
-    for b in np.flatnonzero(np.diff(edges)):
-        take = order[edges[b]:edges[b + 1]]
-        used, number = np.unique(owner[take], return_inverse=True)
-        planes = hashes[take].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :hash_bytes]
-        rows.append((int(b), docs[used].astype("<i8").tobytes(), ids[used].astype("<i8").tobytes(), _planes(number),
-                     planes.T.tobytes(), _planes(np.diff(at[take], prepend=0))))
-    return pd.DataFrame(rows, columns=["bucket", "docs", "ids", "owner", "hash", "at"])
+    doc = F.coalesce(F.col(key).cast("long"), F.lit(2 ** 63 - 1))
+    repeated = Scratch(docs.sparkSession).save(
+        docs.groupBy(doc.alias("doc")).agg(F.count("*").alias("n")).where("n > 1").select("doc"))
+    rows = docs.select(F.col(key).alias("key"), doc.alias("doc"), text_or_empty(text).alias("text"), *others)
+    digest = F.xxhash64("text")
+    if repeated.count() <= MAX_BROADCAST:
+        rows = rows.join(F.broadcast(repeated.withColumn("again", F.lit(True))), "doc", "left")
+        digest = F.when(F.col("again"), digest).otherwise(0)
+    return rows.withColumn("id", digest).drop("again")
 
 
-def _planes(numbers: np.ndarray) -> bytes:
-    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def _planes(numbers: np.ndarray, most: int = 8) -> bytes:
+    """The lowest bytes of whole numbers, plane by plane, without upper planes that are all zero."""
+    width = min(most, max(1, -(-int(numbers.view(np.uint64).max()).bit_length() // 8)))
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
-def _numbers(planes: bytes) -> np.ndarray:
-    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+def _numbers(planes: bytes, many: int) -> np.ndarray:
+    whole = np.zeros((many, 8), np.uint8)
+    found = np.frombuffer(planes, np.uint8).reshape(-1, many).T
+    whole[:, :found.shape[1]] = found
+    return whole.view("<i8").ravel()
 
 
-def _unpack(rows: list) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Document, its id, hash and place of all strings in rows of one bucket."""
-    docs, ids, hashes, places = [], [], [], []
-    for r in rows:
-        owner = _numbers(r.owner)
-        docs.append(np.frombuffer(r.docs, "<i8")[owner])
-        ids.append(np.frombuffer(r.ids, "<i8")[owner])
-        planes = np.frombuffer(r.hash, np.uint8).reshape(-1, len(owner)).T
-        whole = np.zeros((len(owner), 8), np.uint8)
-        whole[:, :planes.shape[1]] = planes
-        hashes.append(whole.view("<u8").ravel())
-        places.append(np.cumsum(_numbers(r.at), dtype=np.int64))
-    return tuple(map(np.concatenate, (docs, ids, hashes, places)))
+def _packed(bucket: np.ndarray, docs: np.ndarray, ids: np.ndarray, at: np.ndarray,
+            hashes: np.ndarray | None = None, hash_bytes: int = 8) -> pd.DataFrame:
+    """One row per bucket from strings ordered by bucket."""
+    edges = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1], [True]))) if len(bucket) else [0]
+    rows = [(int(bucket[a]), int(b - a), _planes(np.diff(docs[a:b], prepend=0)), _planes(np.diff(ids[a:b], prepend=0)),
+             _planes(at[a:b]), b"" if hashes is None else _planes(hashes[a:b].view(np.int64), hash_bytes))
+            for a, b in zip(edges, edges[1:])]
+    return pd.DataFrame(rows, columns=["bucket", "n", "docs", "ids", "at", "hash"])
 
 
-def by_bucket(packed: DataFrame, buckets: int,
-              choose: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """(id, at binary) for the strings of each bucket that `choose` picks.
+def pack(part: pd.DataFrame, owner: np.ndarray, hashes: np.ndarray, at: np.ndarray, buckets: int,
+         hash_bytes: int = 8) -> pd.DataFrame:
+    """One row per bucket from strings given by owner (a row of `part`), hash and place.
 
-    `choose` gets documents and hashes ordered by hash and document, and
-    returns a mask. `at` holds the places, ascending, as 32-bit integers.
+    Of each hash the bucket number and the `hash_bytes` lowest bytes are kept.
     """
-    def answer(rows: list) -> pd.DataFrame:
-        doc, name, h, at = _unpack(rows)
-        order = np.lexsort((doc, h))
-        order = order[choose(doc[order], h[order])]
-        name, at = name[order], at[order]
-        order = np.lexsort((at, name))
-        name, at = name[order], at[order].astype("<i4")
-        first = np.flatnonzero(np.append(True, name[1:] != name[:-1])[:len(name)])
-        return pd.DataFrame({"id": name[first], "at": [x.tobytes() for x in np.split(at, first[1:])][:len(first)]})
+    bucket = ((hashes >> np.uint64(40)) % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    docs, ids = (part[c].to_numpy(np.int64)[owner[order]] for c in ("doc", "id"))
+    return _packed(bucket[order], docs, ids, at[order], hashes[order], hash_bytes)
 
+
+def _unpack(rows: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, id and place of all strings in rows of one bucket."""
+    return (np.concatenate([np.cumsum(_numbers(r.docs, r.n)) for r in rows]),
+            np.concatenate([np.cumsum(_numbers(r.ids, r.n)) for r in rows]),
+            np.concatenate([_numbers(r.at, r.n) for r in rows]))
+
+
+def _each_bucket(packed: DataFrame, buckets: int, answer: Callable[[list], pd.DataFrame], returns: str) -> DataFrame:
+    """Bring the rows of each bucket together and answer for one bucket at a time."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list = []
         for rows in frames:
@@ -91,22 +100,52 @@ def by_bucket(packed: DataFrame, buckets: int,
         if held:
             yield answer(held)
 
-    return packed.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInPandas(
-        run, "id long, at binary")
-
+    return packed.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInPandas(run, returns)
 
-def groups_with(condition: np.ndarray, h: np.ndarray) -> np.ndarray:
-    """For rows ordered by hash: whether any row of the same hash meets the condition."""
-    if not len(h):
-        return condition
-    start = np.flatnonzero(np.append(True, h[1:] != h[:-1]))
-    met = np.logical_or.reduceat(condition, start)
-    return np.repeat(met, np.diff(np.append(start, len(h))))
 
+def by_bucket(packed: DataFrame, buckets: int,
+              choose: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """(doc, id, at binary), one row per document, for the strings that `choose` picks.
 
-def first_doc(doc: np.ndarray, h: np.ndarray) -> np.ndarray:
-    """For rows ordered by hash and document: the smallest document with the same hash."""
-    if not len(h):
-        return doc
-    start = np.flatnonzero(np.append(True, h[1:] != h[:-1]))
-    return np.repeat(doc[start], np.diff(np.append(start, len(h))))
+    `choose` gets the documents of strings that occur more than once, ordered
+    by hash, and where each hash starts; it returns a mask. `at` holds the
+    places, ascending, as 32-bit integers.
+    """
+    def pick(rows: list) -> pd.DataFrame:
+        h = np.concatenate([_numbers(r.hash, r.n) for r in rows])
+        order = np.argsort(h)
+        h = h[order]
+        same = np.concatenate(([False], h[1:] == h[:-1], [False]))
+        again = same[1:] | same[:-1]
+        order, starts = order[again], np.flatnonzero(~same[:-1][again])
+        doc, name, at = _unpack(rows)
+        if len(order):
+            order = order[choose(doc[order], starts)]
+        doc, name, at = doc[order], name[order], at[order]
+        group = ((doc ^ name).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(buckets)
+        order = np.lexsort((name, doc, group))
+        return _packed(group[order], doc[order], name[order], at[order])
+
+    def merge(rows: list) -> pd.DataFrame:
+        doc, name, at = _unpack(rows)
+        order = np.lexsort((at, name, doc))
+        doc, name, at = doc[order], name[order], at[order].astype("<i4")
+        first = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (name[1:] != name[:-1])))
+        return pd.DataFrame({"doc": doc[first], "id": name[first], "at": [x.tobytes() for x in np.split(at, first[1:])]})
+
+    picked = _each_bucket(packed, buckets, pick, PACKED)
+    return _each_bucket(picked, buckets, merge, "doc long, id long, at binary")
+
+
+def _per_string(values: np.ndarray, starts: np.ndarray, many: int) -> np.ndarray:
+    return np.repeat(values, np.diff(np.append(starts, many)))
+
+
+def elsewhere(doc: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Strings that two or more documents have."""
+    return _per_string(np.minimum.reduceat(doc, starts) != np.maximum.reduceat(doc, starts), starts, len(doc))
+
+
+def earlier(doc: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Strings that a smaller document has too."""
+    return doc > _per_string(np.minimum.reduceat(doc, starts), starts, len(doc))
