@@ -16,7 +16,7 @@ from sirenflow.functions.timecalc import date_literal, ntz_literal
 
 def upsert_first_payload(target: DataFrame, batch: DataFrame, key: str, order: Column | str,
                          update_columns: list[str], loaded_at, loaded_at_column: str = "_loaded_at",
-                         columns: list[str] | None = None) -> DataFrame:
+                         columns: list[str] | None = None, merged: DataFrame | None = None) -> DataFrame:
     """Insert new keys with their first payload; refresh only audit columns of known keys.
 
     The batch is taken in `order`. A key already in `target` keeps all its
@@ -25,6 +25,12 @@ def upsert_first_payload(target: DataFrame, batch: DataFrame, key: str, order: C
     takes its first batch row, with `update_columns` from its last row.
     Keys absent from the batch are unchanged. Duplicate keys inside the
     batch collapse to one row. `target` must hold one row per key.
+
+    Batches that arrive out of order need `merged`: (key, first, last), the
+    order of the first and last rows that earlier batches brought for a key,
+    `first` being NULL for keys that no batch had inserted. A batch row from
+    before `first` then replaces the payload, and one from before `last`
+    leaves `update_columns` as they are.
     """
     columns = columns or target.columns
     order_col = F.col(order) if isinstance(order, str) else order
@@ -33,7 +39,13 @@ def upsert_first_payload(target: DataFrame, batch: DataFrame, key: str, order: C
     agg = b.groupBy(key).agg(
         F.min_by(F.struct(*payload_cols), "_seq").alias("_first"),
         F.max_by(F.struct(*update_columns), "_seq").alias("_last"),
+        F.min("_seq").alias("_from"), F.max("_seq").alias("_to"),
     ).withColumn("_in_batch", F.lit(True))
+    sooner, later = F.lit(False), F.lit(True)
+    if merged is not None:
+        agg = agg.join(merged.select(key, "first", "last"), key, "left")
+        sooner = F.coalesce(F.col("_from") < F.col("first"), sooner)
+        later = F.coalesce(F.col("_to") > F.col("last"), later)
     t = target.select(*columns).withColumn("_in_target", F.lit(True))
     j = t.alias("t").join(agg.alias("b"), key, "full_outer")
     stamp = loaded_at if isinstance(loaded_at, Column) else ntz_literal(loaded_at)
@@ -44,9 +56,9 @@ def upsert_first_payload(target: DataFrame, batch: DataFrame, key: str, order: C
         elif c == loaded_at_column:
             out.append(F.when(F.col("_in_batch"), stamp).otherwise(F.col(f"t.{c}")).alias(c))
         elif c in update_columns:
-            out.append(F.when(F.col("_in_batch"), F.col(f"_last.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
+            out.append(F.when(F.col("_in_batch") & later, F.col(f"_last.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
         else:
-            out.append(F.when(F.col("_in_target"), F.col(f"t.{c}")).otherwise(F.col(f"_first.{c}")).alias(c))
+            out.append(F.when(F.col("_in_target") & ~sooner, F.col(f"t.{c}")).otherwise(F.col(f"_first.{c}")).alias(c))
     return j.select(*out)
 
 

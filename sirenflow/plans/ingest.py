@@ -65,12 +65,14 @@ def default_loaded_at(target: DataFrame, pages: DataFrame) -> dt.datetime:
     return stamp
 
 
-def upsert_records(target: DataFrame, valid: DataFrame, loaded_at, dedupe_target: bool = True) -> DataFrame:
+def upsert_records(target: DataFrame, valid: DataFrame, loaded_at, dedupe_target: bool = True,
+                   merged: DataFrame | None = None) -> DataFrame:
     """Merge valid, ordered records into the raw table (one row per id).
 
     A raw table written by this library holds one row per id already; only a
     table from elsewhere, which may repeat an id, needs `dedupe_target` (an
-    extra aggregation over the whole table).
+    extra aggregation over the whole table). `merged` tells what arrived in
+    earlier batches, see `upsert_first_payload`.
     """
     batch = valid.select(*RECORD_FIELDS, arrival_order().alias("_order"))
     base = target.select(*RAW_COLUMNS)
@@ -78,7 +80,7 @@ def upsert_records(target: DataFrame, valid: DataFrame, loaded_at, dedupe_target
         base = base.dropDuplicates(["id"])
     return upsert_first_payload(
         base, batch, key="id", order="_order",
-        update_columns=["data_loaded_at"], loaded_at=loaded_at, columns=RAW_COLUMNS)
+        update_columns=["data_loaded_at"], loaded_at=loaded_at, columns=RAW_COLUMNS, merged=merged)
 
 
 def ingest(warehouse: Warehouse, pages: DataFrame, runs: DataFrame, loaded_at=None,

@@ -20,18 +20,15 @@ from sirenflow.schema import (
     CALENDAR_START, DELAY_THRESHOLD_SECONDS, FACT_COLUMNS, ROLLUP_COLUMNS, STAGING_COLUMNS,
 )
 
-# The as-of date used when a caller gives none: the day the extract runs of
-# the current data set begin. Reports never read the wall clock implicitly.
-DEFAULT_AS_OF = dt.date(2025, 12, 20)
-
 # A calendar of one row per day stays far below this; it is broadcast only
 # while its row count is under the bound.
 MAX_BROADCAST_CALENDAR_DAYS = 200_000
 
 
 def as_date(value) -> dt.date:
+    """A date from a date, a time or ISO text; today (UTC) if there is none."""
     if value is None:
-        return DEFAULT_AS_OF
+        return dt.datetime.now(dt.timezone.utc).date()
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirenflow.functions import month_start
+from sirenflow.operators.audit import assert_constraints, constraint_audit
 from sirenflow.plans import incremental, models, reports
 from sirenflow.plans.ingest import RAW_TABLE, ingest
 from sirenflow.schema import RAW_SCHEMA, STAGING_SCHEMA
@@ -36,11 +37,13 @@ def write_clustered_fact(wh: Warehouse, fact: DataFrame) -> DataFrame:
 
 
 def refresh_models(wh: Warehouse, raw: DataFrame | None = None, as_of=None,
-                   staging: DataFrame | None = None) -> DataFrame:
+                   staging: DataFrame | None = None, enforce: bool = False) -> DataFrame:
     """Run staging refresh, date dimension, incident fact and rollup; write each.
 
     `raw` and `staging` default to the warehouse's tables. The fact is built
     in full on the first run and extended by incident date afterwards.
+    With `enforce`, a repeated key or a missing required value in raw stops
+    the refresh before anything is written.
     Returns (model, row_count) for every table written.
     """
     spark = wh.spark
@@ -48,6 +51,9 @@ def refresh_models(wh: Warehouse, raw: DataFrame | None = None, as_of=None,
     if raw is None:
         wh.create_if_absent(*RAW_TABLE, RAW_SCHEMA)
         raw = wh.read(*RAW_TABLE, schema=RAW_SCHEMA)
+    if enforce:
+        assert_constraints(constraint_audit({"raw": raw}))
+    as_of = models.as_date(as_of)
     if staging is None:
         staging = wh.read_or_none(*STAGING_TABLE, schema=STAGING_SCHEMA)
     stg = wh.write(*STAGING_TABLE, incremental.staging_refresh(raw, staging))
@@ -66,13 +72,14 @@ def refresh_models(wh: Warehouse, raw: DataFrame | None = None, as_of=None,
 
 def daily_refresh(wh: Warehouse, pages: DataFrame, runs: DataFrame, as_of=None,
                   raw: DataFrame | None = None, staging: DataFrame | None = None,
-                  loaded_at=None) -> DataFrame:
+                  loaded_at=None, enforce: bool = False) -> DataFrame:
     """Ingest new extracts, refresh all models, then write both reports.
 
-    Returns the district report.
+    Without `as_of`, reports look back from today. Returns the district report.
     """
+    as_of = models.as_date(as_of)
     new_raw = ingest(wh, pages, runs, loaded_at=loaded_at, target=raw)
-    refresh_models(wh, new_raw, as_of, staging=staging)
+    refresh_models(wh, new_raw, as_of, staging=staging, enforce=enforce)
     rollup = wh.read(*ROLLUP_TABLE)
     wh.write(*RESPONSE_REPORT_TABLE, reports.response_time_report(rollup, as_of))
     return wh.write(*DISTRICT_REPORT_TABLE, reports.district_performance(rollup, as_of)).orderBy(

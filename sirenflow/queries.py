@@ -10,6 +10,8 @@ with their own `Warehouse`.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,8 @@ from sirenflow.sources import pages as page_source
 from sirenflow.sources.tables import api_pages, extract_runs, raw_incidents, stg_incidents
 from sirenflow.warehouse import Warehouse
 
-AS_OF = models.DEFAULT_AS_OF
+#: The day the extract runs of the tables begin; reports over them look back from here.
+AS_OF = dt.date(2025, 12, 20)
 
 
 # -- models -------------------------------------------------------------------

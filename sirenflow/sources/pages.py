@@ -11,6 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: A JSON string, or a JSON number that no other number sign adjoins.
+STRING_OR_NUMBER = (r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|'
+                    r'((?<![0-9.eE+\-])-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+\-]?[0-9]++)?(?![0-9.eE+\-]))')
+#: Unicode noncharacters, which no text may contain; they mark where a number began and ended.
+OPEN, CLOSE = "\ufdd0", "\ufdd1"
+
+
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """One row per (extract_id, page_no); re-landed copies of a page are dropped."""
     return pages.dropDuplicates(["extract_id", "page_no"])
@@ -60,6 +67,25 @@ def spread(pages: DataFrame) -> DataFrame:
     return pages if pages.isStreaming else pages.repartition("extract_id", "page_no")
 
 
+def json_elements(body: Column) -> Column:
+    """The elements of a JSON array as compact JSON texts; NULL if it isn't an array.
+
+    Numbers keep their digits as received: they pass the parser as marked
+    strings, and lose marks and quotes afterwards.
+    """
+    marked = F.regexp_replace(body, STRING_OR_NUMBER, f"$1{OPEN}$2{CLOSE}")
+    marked = F.replace(marked, F.lit(OPEN + CLOSE), F.lit(""))
+    marked = F.replace(F.replace(marked, F.lit(OPEN), F.lit('"' + OPEN)), F.lit(CLOSE), F.lit(CLOSE + '"'))
+
+    def received(element: Column) -> Column:
+        for mark in ('"' + OPEN, CLOSE + '"'):
+            element = F.replace(element, F.lit(mark), F.lit(""))
+        # A number that is an element itself has lost its quotes already.
+        return F.coalesce(F.translate(element, OPEN + CLOSE, ""), F.lit("null"))
+
+    return F.transform(F.from_json(marked, "array<string>"), received)
+
+
 def decode_bodies(pages: DataFrame, on_malformed: str = "fail") -> DataFrame:
     """One row per element of each status-200 page's JSON array.
 
@@ -69,7 +95,7 @@ def decode_bodies(pages: DataFrame, on_malformed: str = "fail") -> DataFrame:
     naming the page; with "skip" such pages give no rows.
     """
     ok = spread(pages.where(F.col("status") == 200))
-    arr = F.from_json("body", "array<string>")
+    arr = json_elements(F.col("body"))
     if on_malformed == "fail":
         arr = F.when(arr.isNull(), F.raise_error(F.format_string(
             "page %s/%s has status 200 but its body is not a JSON array",

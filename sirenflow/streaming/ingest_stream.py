@@ -4,10 +4,13 @@
 
 1. joins the pages still waiting for their run to finish (a table) with the
    new pages;
-2. finds runs that are now complete (their empty status-200 page seen, every
-   earlier page present and status 200) or failed (a non-200 page before it);
+2. finds runs that are now complete (their empty status-200 page seen) or
+   failed (a non-200 page before it);
 3. validates the complete runs' records, quarantines invalid ones, and
-   upserts the valid ones into raw with a stamp for this batch;
+   upserts the valid ones into raw with a stamp for this batch. Runs may end
+   in another order than they began, so the first and last arrival of each id
+   are kept beside raw, and a late run changes only what it would have
+   changed in its own turn;
 4. writes back the pages of runs still open.
 
 Every table version a batch writes is tagged with the batch id, and a batch
@@ -24,7 +27,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenflow.plans.ingest import RAW_TABLE, REJECTED_TABLE, rejected_records, upsert_records
+from sirenflow.plans.ingest import RAW_TABLE, REJECTED_TABLE, arrival_order, rejected_records, upsert_records
 from sirenflow.operators.validation import validate
 from sirenflow.schema import RAW_COLUMNS, RAW_SCHEMA
 from sirenflow.sources.pages import decode_bodies, is_empty_array
@@ -33,6 +36,9 @@ from sirenflow.warehouse import Warehouse
 
 PENDING_TABLE = ("raw", "pending_pages")
 STREAM_RUNS_TABLE = ("raw", "stream_run_status")
+ARRIVALS_TABLE = ("raw", "stream_arrivals")
+_ORDER = "struct<started_at:timestamp_ntz,extract_id:bigint,page_no:int,pos:int>"
+ARRIVALS = f"id string, first {_ORDER}, last {_ORDER}"
 
 
 class IngestInterrupted(RuntimeError):
@@ -52,6 +58,15 @@ def run_states(pages: DataFrame) -> DataFrame:
                     F.when(failed, "failed").when(complete, "complete").otherwise("open").alias("state"))
 
 
+def arrivals(raw: DataFrame, valid: DataFrame, merged: DataFrame) -> DataFrame:
+    """First and last arrival of each id in a batch; `first` is NULL for ids that raw had before any batch."""
+    inserted = merged.where("first is not null").select("id")
+    older = raw.select("id").join(inserted, "id", "left_anti").withColumn("older", F.lit(True))
+    now = valid.select("id", arrival_order().alias("o")).groupBy("id").agg(F.min("o").alias("a"), F.max("o").alias("b"))
+    return now.join(older, "id", "left").select("id", F.when(F.col("older").isNull(), F.col("a")).cast(_ORDER).alias("first"),
+                                                F.col("b").cast(_ORDER).alias("last"))
+
+
 class StreamIngest:
     """The per-batch work of the streaming ingest, bound to one warehouse."""
 
@@ -100,7 +115,13 @@ class StreamIngest:
             base = wh.read(*RAW_TABLE, schema=RAW_SCHEMA, before_tag=batch_id)
             stamp = self._stamp(base, pages)
             wh.write(*REJECTED_TABLE, rejected_records(checked), tag=batch_id, append_to=batch_id)
-            wh.write(*RAW_TABLE, upsert_records(base, checked.where("valid"), stamp), tag=batch_id)
+            valid = checked.where("valid")
+            merged = wh.read_or_none(*ARRIVALS_TABLE, schema=ARRIVALS, before_tag=batch_id)
+            if merged is None:
+                merged = base.sparkSession.createDataFrame([], ARRIVALS)
+            merged = merged.groupBy("id").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+            wh.write(*ARRIVALS_TABLE, arrivals(base, valid, merged), tag=batch_id, append_to=batch_id)
+            wh.write(*RAW_TABLE, upsert_records(base, valid, stamp, merged=merged), tag=batch_id)
             self.last_stamp = stamp
         finally:
             checked.unpersist()
