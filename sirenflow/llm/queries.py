@@ -16,8 +16,6 @@ from sirenflow.llm import (chunks, fingerprints, language, neighbours, packing,
 
 #: A rule's domain and path, and what happens to URLs below them.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-#: Domains that are blocked where no rule says otherwise (reserved example names).
-BLOCKED_DOMAINS = ["cheap-pills.example.com", "spam-farm.example.org"]
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -41,8 +39,9 @@ def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed."""
-    return url_filter.filter_urls(_table(spark, sf_dir, "pages"), URL_RULES, BLOCKED_DOMAINS)
+    """Whether each page's URL is allowed, by rules and by the domains whose names tell unwanted content."""
+    pages = _table(spark, sf_dir, "pages")
+    return url_filter.filter_urls(pages, URL_RULES, url_filter.telling_domains(pages))
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

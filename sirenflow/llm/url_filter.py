@@ -19,6 +19,11 @@ from sirenflow.session import Scratch
 
 #: Bits of a filter for each key it holds, and places that each key sets.
 BITS_PER_KEY, PLACES = 10, 4
+#: Words that, between dots, hyphens, underscores or digits of a domain name, tell gambling, pills, spam, adverts or
+#: adult content.
+TELLING = ("casino casinos bet bets betting gambling poker roulette slots jackpot lottery "
+           "pill pills viagra cialis spam spammer ads adserver advert adverts advertising "
+           "adult adults porn porno sex xxx escort escorts").split()
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -77,6 +82,16 @@ def _domains(host: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
 
 
+def telling_domains(pages: DataFrame, url: str = "url") -> DataFrame:
+    """(key): the domains of all pages that have one of the `TELLING` words in their first label.
+
+    Of a host such as `www.free-bets.example.com` that is `free-bets.example.com`.
+    """
+    hosts = pages.select(host_and_path(F.col(url))[0].alias("host")).distinct()
+    word = rf"^([^.]*[-_0-9])?({'|'.join(TELLING)})([-_0-9][^.]*)?(\.|$)"
+    return hosts.select(F.explode(_domains(F.col("host"))).alias("key")).where(F.col("key").rlike(word)).distinct()
+
+
 def _fits(host: Column, path: Column, rule: str) -> Column:
     name, _, start = rule.partition("/")
     return ((host == name) | F.endswith(host, F.lit("." + name))) & F.startswith(path, F.lit("/" + start))

@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from sirenflow.llm import neighbours, page_text, url_filter
+from sirenflow.llm import neighbours, page_text, queries, url_filter
 
 
 def test_a_cascade_answers_exactly_for_every_key(spark):
@@ -32,6 +32,20 @@ def test_url_rules(spark):
         (10, "net", "", None, "allow")], key=str)
 
 
+def test_domains_with_telling_names_are_found_in_all_pages(spark, tmp_path):
+    hosts = ["www.free-bets.example.com", "m.Casino-Win.example.com", "ads.example.com", "xxx1.example.com:80",
+             "specialist.example.com", "alphabet.example.com", "www.essex-news.example.com", "example.com"]
+    hosts += [f"pills{k}.example.com" for k in range(300)] + [f"tea{k}.example.com" for k in range(300)]
+    rows = [(k, f"http://{h}/a") for k, h in enumerate(hosts)] + [(-1, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    keys = {r.key for r in url_filter.telling_domains(pages).collect()}
+    assert keys == {"free-bets.example.com", "casino-win.example.com", "ads.example.com", "xxx1.example.com:80",
+                    *(f"pills{k}.example.com" for k in range(300))}
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    got = {r.page_id for r in queries.url_verdicts(spark, str(tmp_path)).where("verdict = 'block'").collect()}
+    assert got == {0, 1, 2, 3, *range(8, 308)}
+
+
 def test_site_templates_go_and_articles_stay(spark):
     bare = "<body><div><p>Our site</p><p>Menu</p></div><div><p>Story {0} a &amp;  b</p></div><div>Call us</div></body>"
     marked = "<nav>Menu<article><h1>T</h1><p>Same<br>text<p>in all<div class='comments'>Hi</div></article><footer>F"
