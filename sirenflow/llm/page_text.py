@@ -1,11 +1,14 @@
 """Main text of web pages, without the template that a site repeats.
 
-Spark counts how many pages of a host hold the same element, byte for byte:
-menus, notices and footers recur, articles don't. Elements that recur on many
-pages of their host are cut from each page, whole subtrees at a time. Elements
-that HTML itself marks as page furniture go even on hosts with a single page.
-What lies within a page's own <article> or <main> is never taken for template,
-so articles that a site carries more than once stay whole.
+Spark counts on how many pages of a host the same element occurs, byte for
+byte: menus, notices and footers recur, articles don't. Elements that recur on
+many pages of their host are cut from each page, whole subtrees at a time, in
+an <article> or <main> as well as outside. Elements that HTML itself marks as
+page furniture go even on hosts with a single page.
+
+A site may carry an article more than once. So an element in an article counts
+once for all articles with the same longest block, and only where it is the
+smaller part. Elements without attributes there are the author's own text.
 """
 
 from __future__ import annotations
@@ -42,6 +45,9 @@ ASIDE = {"ad", "ads", "advert", "advertisement", "sponsored", "promo", "banner",
          "breadcrumbs", "footer", "contentinfo", "complementary", "search", "comments", "comment", "share", "social",
          "newsletter", "subscribe", "related"}
 
+#: Marks what goes only because it is in a page header, where the headline stays.
+HEADER = "header"
+
 
 def _aside(attributes: str) -> bool:
     return bool(attributes) and any(
@@ -49,20 +55,22 @@ def _aside(attributes: str) -> bool:
 
 
 class _Open:
-    __slots__ = ("tag", "start", "blocks", "dropped", "main")
+    __slots__ = ("tag", "start", "blocks", "dropped", "main", "inner", "own")
 
-    def __init__(self, tag, start, blocks, dropped, main):
+    def __init__(self, tag, start, blocks, dropped, main, inner=False, own=False):
         self.tag, self.start, self.blocks, self.dropped, self.main = tag, start, blocks, dropped, main
+        self.inner, self.own = inner, own
 
 
-def parse(source: str) -> tuple[list[str], list[tuple[int, int, int, int]], list[bool]]:
-    """Text blocks in page order, elements outside the article, and which blocks are within it.
+def parse(source: str) -> tuple[list[str], list[tuple[int, int, int, int, bool]], list[bool]]:
+    """Text blocks in page order, elements that may be template, and which blocks are within an article.
 
-    An element is (start, end) in the source and (first, end) in the blocks.
+    An element is (start, end) in the source, (first, end) in the blocks, and
+    whether it lies in an article. Page furniture has no blocks.
     """
     blocks: list[str] = []
     within: list[bool] = []
-    elements: list[tuple[int, int, int, int]] = []
+    elements: list[tuple[int, int, int, int, bool]] = []
     text: list[str] = []
     stack = [_Open("", 0, 0, False, False)]
 
@@ -79,8 +87,8 @@ def parse(source: str) -> tuple[list[str], list[tuple[int, int, int, int]], list
             if stack[-1].tag not in INLINE:
                 flush()
             top = stack.pop()
-            if not top.main and len(blocks) > top.blocks and top.tag not in INLINE:
-                elements.append((top.start, end, top.blocks, len(blocks)))
+            if not top.own and len(blocks) > top.blocks and top.tag not in INLINE:
+                elements.append((top.start, end, top.blocks, len(blocks), top.inner))
 
     at, size = 0, len(source)
     while at < size:
@@ -122,10 +130,16 @@ def parse(source: str) -> tuple[list[str], list[tuple[int, int, int, int]], list
             # The article ends any menu or advert that was never closed.
             keep = next((k for k, e in enumerate(stack) if e.dropped), len(stack))
             close(keep, m.start())
-            stack.append(_Open(tag, m.start(), len(blocks), False, True))
+            stack.append(_Open(tag, m.start(), len(blocks), False, True, stack[-1].main))
         else:
-            dropped = top.dropped or aside or tag in FURNITURE or (tag == "header" and not top.main)
-            stack.append(_Open(tag, m.start(), len(blocks), dropped, top.main))
+            dropped = top.dropped
+            if aside or tag in FURNITURE:
+                dropped = True
+            elif tag == "header" and not top.main:
+                dropped = dropped or HEADER
+            elif tag == "h1" and dropped == HEADER:
+                dropped = False
+            stack.append(_Open(tag, m.start(), len(blocks), dropped, top.main, top.main, top.main and not m[3].strip()))
     close(1, size)
     flush()
     return blocks, elements, within
@@ -135,17 +149,28 @@ def _hash(source: str, start: int, end: int) -> int:
     return xxhash.xxh64_intdigest(source[start:end].encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
-def element_hashes(source: str) -> set[int]:
-    """Hashes of the elements with text that lie outside the article; none if the article is marked."""
-    _, elements, within = parse(source)
-    return set() if any(within) else {_hash(source, a, b) for a, b, _, _ in elements}
+def element_hashes(source: str) -> set[tuple[int, int]]:
+    """(element, setting) hashes of what may be template; the same elements in copies of an article share a setting."""
+    blocks, elements, within = parse(source)
+    article = sorted((k for k, inside in enumerate(within) if inside), key=lambda k: -len(blocks[k]))
+    size = sum(len(blocks[k]) for k in article)
+    page, found = _hash(source, 0, len(source)), set()
+    for a, b, i, j, inner in elements:
+        if j - i == len(blocks):
+            continue
+        setting = page
+        if inner:
+            other = next((k for k in article if not i <= k < j), None)
+            if other is None or 2 * sum(map(len, blocks[i:j])) >= size:
+                continue
+            setting = _hash(blocks[other], 0, len(blocks[other]))
+        found.add((_hash(source, a, b), setting))
+    return found
 
 
 def main_text(source: str, template: set[int]) -> str:
-    blocks, elements, within = parse(source)
-    if any(within):
-        return "\n".join(b for b, inside in zip(blocks, within) if inside)
-    gone = {k for a, b, i, j in elements if template and _hash(source, a, b) in template for k in range(i, j)}
+    blocks, elements, _ = parse(source)
+    gone = {k for a, b, i, j, _ in elements if template and _hash(source, a, b) in template for k in range(i, j)}
     return "\n".join(b for k, b in enumerate(blocks) if k not in gone)
 
 
@@ -153,11 +178,11 @@ def host_templates(pages: DataFrame) -> DataFrame:
     """(host, template array of hashes) from rows of (host, html)."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in small_batches(frames, "html"):
-            yield pd.DataFrame([(h, x) for h, s in zip(rows["host"], rows["html"]) for x in element_hashes(s)],
-                               columns=["host", "element"])
+            yield pd.DataFrame([(h, *x) for h, s in zip(rows["host"], rows["html"]) for x in element_hashes(s)],
+                               columns=["host", "element", "setting"])
 
-    seen = pages.select("host", "html").mapInPandas(run, "host string, element long").groupBy("host", "element").agg(
-        F.count("*").alias("n")).where(F.col("n") >= MIN_PAGES)
+    found = pages.select("host", "html").mapInPandas(run, "host string, element long, setting long").distinct()
+    seen = found.groupBy("host", "element").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_PAGES)
     totals = pages.groupBy("host").agg(F.count("*").alias("pages"))
     return (seen.join(totals, "host").where(F.col("n") >= MIN_SHARE * F.col("pages"))
             .groupBy("host").agg(F.collect_list("element").alias("template")))

@@ -59,6 +59,21 @@ def test_site_templates_go_and_articles_stay(spark):
     assert (got[200], got[201], got[202]) == (("", 0), ("", 0), ("yes", 3))
 
 
+def test_recurring_notices_in_articles_go_and_text_beside_articles_stays(spark):
+    notice = "<div class='zz'><p>We moved house</p></div>"
+    new = "<header><h1>Head {0}</h1>Site</header><article><p>Long story number {0}</p>" + notice + "<p>By us</p></article>"
+    beside = "<div class='body'><h1>Title {0}</h1><p>Whole text {0}</p></div><article class='t'>Read more</article>"
+    copied = "<article><p class='a'>A story that is told again</p><p class='a'>Its end</p><i>{0}</i></article>"
+    rows = [(100 * n + k, "http://made-up.example/", page.format(k))
+            for n, page in enumerate((new, beside, copied)) for k in range(30)]
+    got = {r.page_id: r.text for r in page_text.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for k in range(30):
+        assert got[k] == f"Head {k}\nLong story number {k}\nBy us"
+        assert got[100 + k] == f"Title {k}\nWhole text {k}"
+        assert got[200 + k] == f"A story that is told again\nIts end\n{k}"
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(4)
     x = rng.standard_normal((3000, 24)) * rng.uniform(0.5, 2, (3000, 1))
