@@ -41,6 +41,13 @@ def _latin_class(kind: str) -> str:
     return "".join(re.escape(chr(c)) for c in range(0x250) if unicodedata.category(chr(c))[0] == kind)
 
 
+def _special_cases() -> re.Pattern:
+    """Characters the plain pattern can't split by: separators that only Python takes for space, and capitals
+    whose small letter it doesn't know."""
+    capitals = "".join(chr(c) for c in range(0x250) if max(map(ord, chr(c).lower())) >= 0x250)
+    return re.compile(f"[\x1c-\x1f{capitals}]")
+
+
 def _plain_words() -> re.Pattern:
     letters, numbers = _latin_class("L"), _latin_class("N")
     return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{numbers}]|[^\\s{letters}{numbers}]+")
@@ -63,7 +70,7 @@ class PairEncoder:
         self.special = special
         self.special_at = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         self.letters = byte_letters()
-        self.plain_words = _plain_words()
+        self.plain_words, self.special_cases = _plain_words(), _special_cases()
         self.longest = max(map(len, self.ids))
         # Special tokens stand for themselves; no other word is written like one.
         self.whole = {t: (np.array([i], "<u4").tobytes(), t) for t, i in special.items()}
@@ -167,7 +174,7 @@ class PairEncoder:
             self.known[word] = np.array(cut, "<u4").tobytes(), " ".join(map(names.__getitem__, cut))
 
     def words(self, text: str) -> list[str]:
-        if UNUSUAL.search(text) is None:
+        if UNUSUAL.search(text) is None and self.special_cases.search(text) is None:
             return self.plain_words.findall(text.lower())
         clean = self.library.normalizer.normalize_str(text)
         return [clean[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(clean)]

@@ -170,6 +170,18 @@ def test_encoding_equals_the_library(spark, docs, texts, vocabularies):
         (i, len(x), np.array(x, "<u4").tobytes()) for i, x in want)
 
 
+def test_every_plain_character_splits_words_as_the_library_does(vocabularies):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(vocabularies, "word_bpe_49k.json")
+    library, coder = Tokenizer.from_file(path), subwords.PairEncoder(path)
+    plain = [c for c in map(chr, range(0x2100)) if not subwords.UNUSUAL.search(c)]
+    made_up = [t for c in plain for t in (c, f"a{c}b", f"A{c}{c}B 1{c}2", f"{c} '{c}!{c}s", f"it'{c} {c}'s")]
+    made_up += ["a\x1cb", "AZƏRBAYCAN"]
+    for text, (ids, _) in zip(made_up, coder.encode(made_up)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def _sequences_are_whole(rows):
     filled = {}
     for r in rows:
