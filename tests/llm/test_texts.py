@@ -75,6 +75,26 @@ def test_repeated_passages_go_in_spite_of_an_insertion(docs, texts):
     assert chunks.remove_repeated_chunks(docs.limit(0)).collect() == []
 
 
+def test_short_documents_go_if_one_earlier_document_has_all_their_chunks(spark):
+    rng = random.Random(8)
+    made_up = [_words(rng, 20, "abcdefghij")[:n] for n in range(1, 60)]
+    made_up += [t[:99] for t in (_words(rng, 40, "abcdefghij") for _ in range(60))]
+    long = _words(rng, 400, "abcdefghij")
+    edges = chunks.cuts(long.encode())
+    inside = next(long[a:c] for a, c in zip(edges, edges[2:])
+                  if c - a < 100 and len(chunks.cuts(long[a:c].encode())) == 3)
+    three = next(long[a:d] for a, d in zip(edges[9:], edges[12:])
+                 if d - a < 100 and len(chunks.cuts(long[a:d].encode())) == 4)[:-1] + "?"
+    two = three[:chunks.cuts(three.encode())[2]]
+    rows = [(-2, two), (-1, three), (0, long), *((k + 1, t) for k, t in enumerate(made_up)), *((k + 1001, t) for k, t in enumerate(made_up)),
+            (3000, inside), (3001, made_up[-1] + "?")]
+    got = {r.doc_id: r.text for r in chunks.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert any(len(chunks.cuts(t.encode())) > 2 for t in made_up)
+    assert all(got[k + 1] == t and got[k + 1001] == "" for k, t in enumerate(made_up))
+    assert got[-2] == two and got[-1] == three
+    assert got[0] == long and got[3000] == "" and got[3001] == made_up[-1] + "?"
+
+
 def _fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[k:k + 3]) for k in range(max(1, len(words) - 2))] if words else []
