@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenflow.llm import (chunks, fingerprints, language, neighbours, packing, page_text, quality_rules,
-                           repeated_text, subwords, url_filter)
+from sirenflow.llm import (chunks, fill_in_middle, fingerprints, language, line_quality, neighbours, packing, page_text,
+                           quality_rules, repeated_text, subwords, url_filter, vector_codes)
 
 #: A rule's domain and path, and what happens to URLs below them.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -87,3 +87,26 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     coded = subwords.encode_and_decode(_table(spark, sf_dir, "documents"), _vocabulary("word_bpe_49k.json"))
     return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def vector_part_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Codes of eight hex pairs for all vectors, with how far off they are."""
+    coded, books = vector_codes.encode(_table(spark, sf_dir, "embeddings"))
+    return coded.withColumn("codebooks_sha256", F.lit(vector_codes.digest(books)))
+
+
+def line_judged_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of each document from its lines, learned from the four fifths of labels that aren't held out."""
+    docs, held_out = _table(spark, sf_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = line_quality.learn_quality(docs, _table(spark, sf_dir, "labels").where(~held_out))
+    return docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                       line_quality.quality_score(model).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def rearranged_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each document is cut and turned for filling in the middle, with digests of the outcome and of the way back."""
+    made = fill_in_middle.fill_in_middle(_table(spark, sf_dir, "documents"))
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(back, 256).alias("restored_sha256"))
