@@ -21,7 +21,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sirenflow.llm.text import per_text, small_batches, text_or_empty
+from sirenflow.llm.text import kept_in_worker, per_text, small_batches, text_or_empty
 
 #: Columns that letter groups are hashed into.
 COLUMNS = 4096
@@ -43,21 +43,17 @@ FAMILIES = {
 }
 _FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 
-_letters: list[np.ndarray] = []
-
 
 def _letter_table() -> np.ndarray:
     """For each code point its small letter, or 0 where it isn't a letter."""
-    if not _letters:
-        small = (c.lower() for c in map(chr, range(0x110000)))
-        _letters.append(np.fromiter((ord(s[0]) if s[0].isalpha() else 0 for s in small), np.uint32, 0x110000))
-    return _letters[0]
+    small = (c.lower() for c in map(chr, range(0x110000)))
+    return np.fromiter((ord(s[0]) if s[0].isalpha() else 0 for s in small), np.uint32, 0x110000)
 
 
 def features(text: str) -> np.ndarray | None:
     """Square roots of letter-group frequencies, a vector of length one; None without letters."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    c = _letter_table()[codes]
+    c = kept_in_worker("letters", _letter_table)[codes]
     c = c[(c > 0) | (np.append(1, c[:-1]) > 0)]
     if not c.any():
         return None

@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sirenflow.llm.text import UNUSUAL, per_text, text_or_empty
+from sirenflow.llm.text import UNUSUAL, kept_in_worker, per_text, text_or_empty
 
 #: Words whose tokens a task remembers; the store is emptied when full.
 REMEMBERED_WORDS = 300_000
@@ -64,7 +64,6 @@ class PairEncoder:
             spec = json.load(f)
         self.ids = spec["model"]["vocab"]
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in spec["model"]["merges"]]
-        self.order = {m: k for k, m in enumerate(merges)}
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.names = {i: t for t, i in {**self.ids, **special}.items()}
         self.special = special
@@ -82,10 +81,10 @@ class PairEncoder:
         size = max(self.names) + 1
         self.made = np.full(size, -1, np.int64)
         self.left, self.right = np.full(size, -1, np.int64), np.full(size, -1, np.int64)
-        keys = np.empty(len(merges), np.int64)
+        keys, self.joined = np.empty(len(merges), np.int64), np.empty(len(merges), np.int64)
         for k, (a, b) in enumerate(merges):
             i, j, whole = self.ids[a], self.ids[b], self.ids[a + b]
-            keys[k] = i * size + j
+            keys[k], self.joined[k] = i * size + j, whole
             if self.made[whole] < 0:
                 self.made[whole], self.left[whole], self.right[whole] = k, i, j
         self.size, self.key_order = size, np.argsort(keys)
@@ -141,21 +140,31 @@ class PairEncoder:
             at = stop
         return found
 
-    def merge(self, shown: str) -> list[int]:
-        """The merges themselves: always the earliest learned pair, all its places from left to right."""
-        parts = [*shown[:-1], shown[-1] + END]
-        never = len(self.order)
-        while len(parts) > 1:
-            first = min(zip(parts, parts[1:]), key=lambda p: self.order.get(p, never))
-            if first not in self.order:
-                break
-            joined, at = [], 0
-            while at < len(parts):
-                both = at + 1 < len(parts) and (parts[at], parts[at + 1]) == first
-                joined.append(parts[at] + parts[at + 1] if both else parts[at])
-                at += 1 + both
-            parts = joined
-        return [self.ids[p] for p in parts]
+    def merge(self, words: list[str]) -> list[np.ndarray]:
+        """The merges themselves, for many words at once: in each word always the earliest learned pair.
+
+        Where a pair overlaps with itself, as in a run of one letter, the left place goes first.
+        """
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        tokens = np.fromiter((self.ids[s] for w in words for s in (*w[:-1], w[-1] + END)), np.int64, int(sizes.sum()))
+        owner, never = np.repeat(np.arange(len(words)), sizes), len(self.keys)
+        out: list[np.ndarray] = [tokens[:0]] * len(words)
+        while len(tokens):
+            first = np.flatnonzero(np.diff(owner, prepend=-1))
+            step = np.append(self._merge_of(tokens[:-1], tokens[1:]), never)
+            step[first[1:] - 1] = never
+            many = np.diff(np.append(first, len(tokens)))
+            best = np.repeat(np.minimum.reduceat(step, first), many)
+            for k in np.flatnonzero(best[first] == never):
+                out[owner[first[k]]] = tokens[first[k]:first[k] + many[k]]
+            at = np.flatnonzero((step == best) & (best < never))
+            run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
+            at = at[(np.arange(len(at)) - run) % 2 == 0]
+            tokens[at] = self.joined[step[at]]
+            left = best < never
+            left[at + 1] = False
+            tokens, owner = tokens[left], owner[left]
+        return out
 
     def learn(self, words: list[str]) -> None:
         """Encode new words and remember their ids and token texts."""
@@ -167,8 +176,9 @@ class PairEncoder:
         inside = np.flatnonzero(owner[1:] == owner[:-1])
         pairs, back = np.unique(flat[inside] * self.size + flat[inside + 1], return_inverse=True)
         wrong = ~self.stands(pairs // self.size, pairs % self.size)[back]
-        for k in np.unique(owner[inside[wrong]]):
-            cuts[k] = self.merge(shown[k])
+        failed = np.unique(owner[inside[wrong]])
+        for k, right in zip(failed, self.merge([shown[k] for k in failed])):
+            cuts[k] = right.tolist()
         names = self.names
         for word, cut in zip(words, cuts):
             self.known[word] = np.array(cut, "<u4").tobytes(), " ".join(map(names.__getitem__, cut))
@@ -206,6 +216,6 @@ def encode_and_decode(docs: DataFrame, vocabulary: str, key: str = "doc_id", tex
     own; further columns are left out. `vocabulary` is the path of the
     vocabulary file, which every executor must be able to open.
     """
-    coded = per_text(lambda: PairEncoder(vocabulary).encode, "struct<ids:binary,decoded:string>")
+    coded = per_text(lambda: kept_in_worker(vocabulary, lambda: PairEncoder(vocabulary)).encode, "struct<ids:binary,decoded:string>")
     return docs.select(F.col(key), coded(text_or_empty(text)).alias("c")).select(
         key, F.expr("octet_length(c.ids) div 4").alias("n_tokens"), "c.ids", "c.decoded")

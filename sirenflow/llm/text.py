@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import sys
+import types
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
@@ -47,5 +49,16 @@ def per_text(function, returns: str) -> Callable[..., Column]:
     return pandas_udf(run, returns).asNondeterministic()
 
 
+def kept_in_worker(name: str, make: Callable[[], object]):
+    """What `make()` returns, made once in a Python process and kept for its later tasks.
+
+    Tasks carry the modules of this package with them, so a module of its own holds what is kept.
+    """
+    home = sys.modules.setdefault("sirenflow_kept_in_worker", types.ModuleType("sirenflow_kept_in_worker"))
+    if name not in vars(home):
+        vars(home)[name] = make()
+    return vars(home)[name]
+
+
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit("")).alias(name)
