@@ -130,7 +130,8 @@ def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "te
                 owner.append(np.full(len(more), k))
                 digest += [h for _, h in more]
                 at += [place for place, _ in more]
-            yield pack(part, np.concatenate(owner), np.array(digest, np.uint64), np.array(at, np.int64), buckets)
+            yield pack(part, np.concatenate(owner), np.array(digest, np.uint64), np.array(at, np.int64), buckets,
+                       earlier)
 
     packed = rows.where(F.octet_length("text") > 0).select("doc", "id", "text").mapInPandas(chunks, PACKED)
     repeated = scratch.save(by_bucket(packed, buckets, earlier))

@@ -40,49 +40,63 @@ PERIOD, COVER = 31, (1, 5, 11, 24, 25, 27)
 SAMPLE = WINDOW - PERIOD + 1
 #: Of a sampled name so many bytes are kept beside its bucket; chance matches only cost time.
 SAMPLE_BYTES = 4
-#: Of a window's name; a bucket adds the bits that tell its windows from those of other buckets.
-WINDOW_BYTES = 7
+#: Of a window's name; a second name of 32 bits and the bucket come on top. Among 10 ** 14 windows, as 100 TB of text
+#: have, no two different ones are then likely to be taken for equal.
+WINDOW_BYTES = 8
+#: Odd numbers, drawn at random, that weigh the words of a window in its second name.
+FACTORS = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3,
+           0x1D8E4E27C47D124F, 0xEB44ACCAB455D165)
 #: Windows are named and compared in so many passes, which bounds what is on disk at once.
-PASSES = 3
+PASSES = 4
+#: Characters of text that a task looks at together.
+TOGETHER = 4_000_000
 
 
 class _Texts:
-    """The bytes of a batch of texts in one array, with the place of each byte in its text."""
+    """The bytes of a batch of texts in one array. Only places that are asked for get numbers of their own."""
 
     def __init__(self, texts: pd.Series):
         raw = [t.encode("utf-8", "surrogatepass") for t in texts]
         self.sizes = np.array([len(r) for r in raw], np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.bytes = np.frombuffer(b"".join(raw) + bytes(8), np.uint8)
-        self.owner = np.repeat(np.arange(len(raw), dtype=np.int32), self.sizes)
-        self.at = np.arange(len(self.owner)) - self.starts[self.owner]
 
-    def words(self) -> np.ndarray:
+    def words(self, places: np.ndarray) -> np.ndarray:
         """The eight bytes from each place as a number."""
-        return np.lib.stride_tricks.as_strided(self.bytes[:8].view("<u8"), (len(self.bytes) - 7,), (1,))
+        return np.lib.stride_tricks.as_strided(self.bytes[:8].view("<u8"), (len(self.bytes) - 7,), (1,))[places]
 
-    def names(self, places: np.ndarray, size: int) -> np.ndarray:
-        """Hashes of the `size` bytes from each place, combined from those of eight bytes."""
-        words = self.words()
+    def owner(self, places: np.ndarray) -> np.ndarray:
+        """The text of each place; places ascend."""
+        return np.repeat(np.arange(len(self.sizes)), np.diff(np.searchsorted(places, np.append(self.starts, len(self.bytes)))))
+
+    def names(self, places: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Two hashes of the `size` bytes from each place, of 64 and of 32 bits, from those of eight bytes."""
         h = np.full(len(places), 0x9E3779B97F4A7C15, np.uint64)
-        for k in [*range(0, size - 7, 8), *([size - 8] if size % 8 else [])]:
-            h = (h ^ words[places + k]) * np.uint64(0xBF58476D1CE4E5B9)
+        other = np.zeros(len(places), np.uint64)
+        for n, k in enumerate([*range(0, size - 7, 8), *([size - 8] if size % 8 else [])]):
+            word = self.words(places + k)
+            other += (word ^ (word >> np.uint64(32))) * np.uint64(FACTORS[n])
+            h = (h ^ word) * np.uint64(0xBF58476D1CE4E5B9)
             h ^= h >> np.uint64(29)
             h *= np.uint64(0x94D049BB133111EB)
             h ^= h >> np.uint64(32)
-        return h
+        return h, (other >> np.uint64(32)).astype(np.uint32)
 
     def sampled(self) -> np.ndarray:
-        covered = np.isin(np.arange(PERIOD), COVER)
-        return covered[self.at % PERIOD] & (self.at + SAMPLE <= self.sizes[self.owner])
+        """Places whose number in their text, modulo the period, is in the cover."""
+        longest = int(self.sizes.max(initial=0))
+        every = (np.arange(0, longest + PERIOD, PERIOD)[:, None] + np.array(COVER)).ravel()
+        many = np.searchsorted(every, self.sizes - SAMPLE, side="right")
+        return np.concatenate([every[:n] + s for n, s in zip(many, self.starts)])
 
     def shared_windows(self, hits: list[np.ndarray]) -> np.ndarray:
         """Starts of windows with a sample that was found in another document."""
-        hit = np.zeros(len(self.at) + PERIOD, np.int32)
-        hit[np.concatenate([h + s for h, s in zip(hits, self.starts)])] = 1
-        count = np.append(0, np.cumsum(hit))
-        places = np.flatnonzero(self.at + WINDOW <= self.sizes[self.owner])
-        return places[count[places + PERIOD] > count[places]]
+        many = np.array(list(map(len, hits)))
+        hit = np.concatenate([h + s for h, s in zip(hits, self.starts)])
+        start, end = (np.repeat(x, many) for x in (self.starts, self.starts + self.sizes - WINDOW + 1))
+        first = np.maximum(np.maximum(hit - PERIOD + 1, start), np.append(0, hit[:-1] + 1))
+        length = np.maximum(0, np.minimum(hit + 1, end) - first)
+        return np.repeat(first - np.cumsum(length) + length, length) + np.arange(length.sum())
 
 
 def _places(parts) -> np.ndarray:
@@ -110,7 +124,10 @@ def _cut(text: str, at) -> tuple[int, int, int, bytes]:
 def _whole_copies(long: DataFrame) -> DataFrame:
     """(doc, id) of texts that a document with a smaller key has too."""
     texts = long.select("doc", "id", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
-    first = texts.groupBy("a", "b").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1")
+    first = Scratch(long.sparkSession).save(
+        texts.groupBy("a", "b").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1"))
+    if first.count() <= MAX_BROADCAST:
+        first = F.broadcast(first)
     return texts.join(first, ["a", "b"]).where("doc > first").select("doc", "id").distinct()
 
 
@@ -133,10 +150,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", oth
     buckets = max(16, size * len(COVER) // PERIOD // BUCKET_STRINGS)
 
     def samples(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in small_batches(frames, chars=6_000_000):
+        for part in small_batches(frames, chars=TOGETHER):
             t = _Texts(part["text"])
-            places = np.flatnonzero(t.sampled())
-            yield pack(part, t.owner[places], t.names(places, SAMPLE), t.at[places], buckets, SAMPLE_BYTES)
+            places = t.sampled()
+            owner = t.owner(places)
+            yield pack(part, owner, t.names(places, SAMPLE)[0], places - t.starts[owner], buckets, elsewhere, SAMPLE_BYTES)
 
     long = rows.where(F.octet_length("text") >= WINDOW).select("doc", "id", "text")
     copies = scratch.save(_whole_copies(long))
@@ -146,13 +164,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", oth
 
     def windows(turn: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
         def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for part in small_batches(frames, chars=6_000_000):
+            for part in small_batches(frames, chars=TOGETHER):
                 t = _Texts(part["text"])
                 places = t.shared_windows([_places([x]) for x in part["at"]])
                 # Equal windows begin alike and so have the same turn.
-                mixed = t.words()[places] * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)
+                mixed = t.words(places) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)
                 places = places[mixed % np.uint64(PASSES) == turn]
-                yield pack(part, t.owner[places], t.names(places, WINDOW), t.at[places], buckets, WINDOW_BYTES)
+                owner, (name, more) = t.owner(places), t.names(places, WINDOW)
+                yield pack(part, owner, name, places - t.starts[owner], buckets, earlier, WINDOW_BYTES, more)
         return run
 
     texts = Scratch(docs.sparkSession)

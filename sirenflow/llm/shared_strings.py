@@ -5,6 +5,10 @@ hashes of a few megabytes of text into one row per bucket. A bucket gets equal
 hashes from everywhere, picks strings, and packs them again, now by document.
 What a bucket holds grows with the text, so the number of buckets does too.
 
+A string that a third of all documents share would still fill one bucket. So a
+task settles what it can among its own texts, and of each string sends on only
+what others need to know: those strings go past the buckets, by document.
+
 Numbers are packed as differences in planes of one byte, and only as many
 planes as the largest needs, so that most of them compress to nothing.
 """
@@ -23,7 +27,7 @@ from sirenflow.session import Scratch
 
 #: A bucket gets about this many strings.
 BUCKET_STRINGS = 1_500_000
-PACKED = "bucket int, n int, docs binary, ids binary, at binary, hash binary"
+PACKED = "bucket int, n int, docs binary, ids binary, at binary, hash binary, more binary"
 #: Up to so many repeated keys, or ids of copies, travel to every task.
 MAX_BROADCAST = 2_000_000
 
@@ -58,26 +62,50 @@ def _numbers(planes: bytes, many: int) -> np.ndarray:
     return whole.view("<i8").ravel()
 
 
-def _packed(bucket: np.ndarray, docs: np.ndarray, ids: np.ndarray, at: np.ndarray,
-            hashes: np.ndarray | None = None, hash_bytes: int = 8) -> pd.DataFrame:
+def _packed(bucket: np.ndarray, docs: np.ndarray, ids: np.ndarray, at: np.ndarray, hashes: np.ndarray | None = None,
+            hash_bytes: int = 8, more: np.ndarray | None = None) -> pd.DataFrame:
     """One row per bucket from strings ordered by bucket."""
     edges = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1], [True]))) if len(bucket) else [0]
     rows = [(int(bucket[a]), int(b - a), _planes(np.diff(docs[a:b], prepend=0)), _planes(np.diff(ids[a:b], prepend=0)),
-             _planes(at[a:b]), b"" if hashes is None else _planes(hashes[a:b].view(np.int64), hash_bytes))
+             _planes(at[a:b]), b"" if hashes is None else _planes(hashes[a:b].view(np.int64), hash_bytes),
+             b"" if more is None else more[a:b].tobytes())
             for a, b in zip(edges, edges[1:])]
-    return pd.DataFrame(rows, columns=["bucket", "n", "docs", "ids", "at", "hash"])
+    return pd.DataFrame(rows, columns=["bucket", "n", "docs", "ids", "at", "hash", "more"])
+
+
+def _by_document(docs: np.ndarray, ids: np.ndarray, at: np.ndarray, buckets: int) -> pd.DataFrame:
+    """One row per group of documents."""
+    group = ((docs ^ ids).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(buckets)
+    order = np.lexsort((ids, docs, group))
+    return _packed(group[order], docs[order], ids[order], at[order])
 
 
-def pack(part: pd.DataFrame, owner: np.ndarray, hashes: np.ndarray, at: np.ndarray, buckets: int,
-         hash_bytes: int = 8) -> pd.DataFrame:
+def pack(part: pd.DataFrame, owner: np.ndarray, hashes: np.ndarray, at: np.ndarray, buckets: int, choose,
+         hash_bytes: int = 8, more: np.ndarray | None = None) -> pd.DataFrame:
     """One row per bucket from strings given by owner (a row of `part`), hash and place.
 
-    Of each hash the bucket number and the `hash_bytes` lowest bytes are kept.
+    Of each hash the bucket number and the `hash_bytes` lowest bytes are kept,
+    and 32 bits of another hash if `more` has them. `choose` is what
+    `by_bucket` gets; what it picks here already is not sent to the buckets,
+    but for the first and last document with the string.
     """
-    bucket = ((hashes >> np.uint64(40)) % np.uint64(buckets)).astype(np.int32)
-    order = np.argsort(bucket, kind="stable")
+    order = np.argsort(hashes)
+    h, at = hashes[order], at[order]
     docs, ids = (part[c].to_numpy(np.int64)[owner[order]] for c in ("doc", "id"))
-    return _packed(bucket[order], docs, ids, at[order], hashes[order], hash_bytes)
+    new = np.append(True, h[1:] != h[:-1])
+    if more is not None:
+        more = more[order]
+        new[1:] |= more[1:] != more[:-1]
+    starts = np.flatnonzero(new[:len(h)])
+    settled = np.zeros(len(h), bool)
+    if len(starts) < len(h):
+        first, last = (_per_string(f.reduceat(docs, starts), starts, len(h)) for f in (np.minimum, np.maximum))
+        settled = choose(docs, starts) & (docs != first) & ((docs != last) | (choose is earlier))
+    found = _by_document(docs[settled], ids[settled], at[settled], buckets)
+    left = ~settled
+    bucket = ((h[left] >> np.uint64(40)) * np.uint64(buckets) >> np.uint64(24)).astype(np.int32)
+    sent = _packed(bucket, docs[left], ids[left], at[left], h[left], hash_bytes, None if more is None else more[left])
+    return pd.concat([sent, found]) if len(found) else sent
 
 
 def _unpack(rows: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -112,19 +140,25 @@ def by_bucket(packed: DataFrame, buckets: int,
     places, ascending, as 32-bit integers.
     """
     def pick(rows: list) -> pd.DataFrame:
+        settled, rows = [r for r in rows if not r.hash], [r for r in rows if r.hash]
+        settled = pd.DataFrame(settled, columns=["bucket", "n", "docs", "ids", "at", "hash", "more"])
+        if not rows:
+            return settled
         h = np.concatenate([_numbers(r.hash, r.n) for r in rows])
         order = np.argsort(h)
-        h = h[order]
-        same = np.concatenate(([False], h[1:] == h[:-1], [False]))
+        same = h[order[1:]] == h[order[:-1]]
+        if rows[0].more:
+            more = np.concatenate([np.frombuffer(r.more, np.uint32) for r in rows])
+            if (more[order[1:]] != more[order[:-1]])[same].any():
+                order = np.lexsort((more, h))
+                same = (h[order[1:]] == h[order[:-1]]) & (more[order[1:]] == more[order[:-1]])
+        same = np.concatenate(([False], same, [False]))
         again = same[1:] | same[:-1]
         order, starts = order[again], np.flatnonzero(~same[:-1][again])
         doc, name, at = _unpack(rows)
         if len(order):
             order = order[choose(doc[order], starts)]
-        doc, name, at = doc[order], name[order], at[order]
-        group = ((doc ^ name).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(buckets)
-        order = np.lexsort((name, doc, group))
-        return _packed(group[order], doc[order], name[order], at[order])
+        return pd.concat([settled, _by_document(doc[order], name[order], at[order], buckets)])
 
     def merge(rows: list) -> pd.DataFrame:
         doc, name, at = _unpack(rows)
