@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 import xxhash
@@ -30,8 +32,9 @@ MIN_PAGES, MIN_SHARE = 10, 0.01
 #: Up to this many host templates travel to every task; beyond it they are joined by host.
 MAX_BROADCAST_TEMPLATES = 200_000
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|"
-                 r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>", re.S)
+#: A tag never reaches past the next "<" outside quotes, so that broken pages take no longer than others.
+TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^<>]*>|"
+                 r"<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^<>]*)>", re.S)
 HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -54,124 +57,197 @@ def _aside(attributes: str) -> bool:
         name in ASIDE for m in HINT.finditer(attributes) for name in m[1].strip("\"'").lower().split())
 
 
+#: What ends the search for an open paragraph or list item.
+BORDERS = {"ul", "ol", "div", "td", "article", "main", "section"}
+CLOSES_PARAGRAPH = {"p", "li", "div", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "table", "section"}
+
+
 class _Open:
-    __slots__ = ("tag", "start", "blocks", "dropped", "main", "inner", "own")
+    """An open element. `outer` is the place of the outermost element that drops it, `edge` those of the
+    innermost ones that a paragraph and a list item can't reach past."""
 
-    def __init__(self, tag, start, blocks, dropped, main, inner=False, own=False):
+    __slots__ = ("tag", "start", "blocks", "dropped", "main", "inner", "own", "closed", "outer", "edge")
+
+    def __init__(self, tag, start, blocks, dropped, main, inner=False, own=False, closed=True, outer=0, edge=(0, 0)):
         self.tag, self.start, self.blocks, self.dropped, self.main = tag, start, blocks, dropped, main
-        self.inner, self.own = inner, own
+        self.inner, self.own, self.closed, self.outer, self.edge = inner, own, closed, outer, edge
+
 
+def _closed_tags(source: str) -> set[int]:
+    """Where the tags begin whose elements are closed somewhere behind them."""
+    waiting, closed = defaultdict(list), set()
+    for m in TAG.finditer(source):
+        if m[2]:
+            if not m[1]:
+                waiting[m[2].lower()].append(m.start())
+            elif waiting[m[2].lower()]:
+                closed.add(waiting[m[2].lower()].pop())
+    return closed
 
-def parse(source: str) -> tuple[list[str], list[tuple[int, int, int, int, bool]], list[bool]]:
+
+class Page:
     """Text blocks in page order, elements that may be template, and which blocks are within an article.
 
     An element is (start, end) in the source, (first, end) in the blocks, and
-    whether it lies in an article. Page furniture has no blocks.
+    whether it lies in an article. Page furniture has no blocks. The work grows
+    in proportion to the source, however its elements are nested.
     """
-    blocks: list[str] = []
-    within: list[bool] = []
-    elements: list[tuple[int, int, int, int, bool]] = []
-    text: list[str] = []
-    stack = [_Open("", 0, 0, False, False)]
-
-    def flush() -> None:
-        if text:
-            block = " ".join(html.unescape("".join(text)).split())
+
+    def __init__(self, source: str):
+        self.source = source
+        self.blocks: list[str] = []
+        self.within: list[bool] = []
+        self.elements: list[tuple[int, int, int, int, bool]] = []
+        self._text: list[str] = []
+        self._stack = [_Open("", 0, 0, False, False)]
+        self._many = Counter()
+        self._cuts = [0]
+        self._parse()
+
+    def _flush(self) -> None:
+        if self._text:
+            block = " ".join(html.unescape("".join(self._text)).split())
             if block:
-                blocks.append(block)
-                within.append(stack[-1].main)
-            text.clear()
+                self.blocks.append(block)
+                self.within.append(self._stack[-1].main)
+            self._text.clear()
 
-    def close(depth: int, end: int) -> None:
+    def _close(self, depth: int, end: int) -> None:
+        stack = self._stack
         while len(stack) > depth:
             if stack[-1].tag not in INLINE:
-                flush()
+                self._flush()
             top = stack.pop()
-            if not top.own and len(blocks) > top.blocks and top.tag not in INLINE:
-                elements.append((top.start, end, top.blocks, len(blocks), top.inner))
-
-    at, size = 0, len(source)
-    while at < size:
-        m = TAG.search(source, at)
-        top = stack[-1]
-        if not top.dropped:
-            text.append(source[at:m.start() if m else size])
-        if m is None:
-            break
-        at = m.end()
-        if m[2] is None:
-            continue
-        tag = m[2].lower()
-        if m[1]:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), 0)
-            if depth:
-                close(depth, at)
-            continue
-        if tag in RAW:
-            end = re.compile(f"</{re.escape(tag)}\\s*>", re.I).search(source, at)
-            at = end.end() if end else size
-            continue
-        if tag in VOID:
-            if tag in ("br", "img", "hr") and not top.dropped:
-                text.append(" ")
-            continue
-        if tag not in INLINE and not top.dropped:
-            flush()
-        if tag in ("p", "li") or tag in ("div", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "table", "section"):
+            self._many[top.tag] -= 1
+            if not top.own and len(self.blocks) > top.blocks and top.tag not in INLINE:
+                self.elements.append((top.start, end, top.blocks, len(self.blocks), top.inner))
+
+    def _push(self, new: _Open) -> None:
+        stack, here = self._stack, len(self._stack)
+        new.outer = (stack[-1].outer or here) if new.dropped else 0
+        border = new.tag in BORDERS
+        new.edge = (here if border or new.tag == "p" else stack[-1].edge[0],
+                    here if border or new.tag == "li" else stack[-1].edge[1])
+        stack.append(new)
+        self._many[new.tag] += 1
+
+    def _parse(self) -> None:
+        source, stack, text = self.source, self._stack, self._text
+        at, size, closed = 0, len(source), _closed_tags(source)
+        while at < size:
+            m = TAG.search(source, at)
+            top = stack[-1]
+            if not top.dropped:
+                text.append(source[at:m.start() if m else size])
+            if m is None:
+                break
+            at = m.end()
+            self._cuts += m.span()
+            if m[2] is None:
+                continue
+            tag = m[2].lower()
+            if m[1]:
+                if self._many[tag]:
+                    self._close(next(k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), at)
+            elif tag in RAW:
+                end = re.compile(f"</{re.escape(tag)}\\s*>", re.I).search(source, at)
+                at = end.end() if end else size
+            elif tag in VOID:
+                if tag in ("br", "img", "hr") and not top.dropped:
+                    text.append(" ")
+            else:
+                self._open(tag, m, m.start() in closed)
+        self._close(1, size)
+        self._flush()
+        self._cuts.append(size)
+
+    def _open(self, tag: str, m: re.Match, closed: bool) -> None:
+        stack = self._stack
+        if tag not in INLINE and not stack[-1].dropped:
+            self._flush()
+        if tag in CLOSES_PARAGRAPH:
             # A paragraph ends where the next block begins, a list item where the next item does.
-            same = "li" if tag == "li" else "p"
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag in (same, "ul", "ol", "div", "td",
-                                                                                     "article", "main", "section")), 0)
-            if depth and stack[depth].tag == same:
-                close(depth, m.start())
+            depth = stack[-1].edge[tag == "li"]
+            if stack[depth].tag == ("li" if tag == "li" else "p"):
+                self._close(depth, m.start())
         top = stack[-1]
         aside = _aside(m[3])
-        if tag in ("article", "main") and not aside:
-            # The article ends any menu or advert that was never closed.
-            keep = next((k for k, e in enumerate(stack) if e.dropped), len(stack))
-            close(keep, m.start())
-            stack.append(_Open(tag, m.start(), len(blocks), False, True, stack[-1].main))
-        else:
-            dropped = top.dropped
-            if aside or tag in FURNITURE:
-                dropped = True
-            elif tag == "header" and not top.main:
-                dropped = dropped or HEADER
-            elif tag == "h1" and dropped == HEADER:
-                dropped = False
-            stack.append(_Open(tag, m.start(), len(blocks), dropped, top.main, top.main, top.main and not m[3].strip()))
-    close(1, size)
-    flush()
-    return blocks, elements, within
-
-
-def _hash(source: str, start: int, end: int) -> int:
-    return xxhash.xxh64_intdigest(source[start:end].encode("utf-8", "surrogatepass")) - (1 << 63)
+        outer = stack[top.outer]
+        # An article ends a menu or advert that was never closed. In one that was, such as the comments of
+        # readers, it is a part of it. A form may stand around a whole page.
+        if tag in ("article", "main") and not aside and not (
+                top.dropped is True and outer.closed and outer.tag != "form"):
+            if top.dropped:
+                self._close(top.outer, m.start())
+            self._push(_Open(tag, m.start(), len(self.blocks), False, True, stack[-1].main))
+            return
+        dropped = top.dropped
+        if aside or tag in FURNITURE:
+            dropped = True
+        elif tag == "header" and not top.main:
+            dropped = dropped or HEADER
+        elif tag == "h1" and dropped == HEADER:
+            dropped = False
+        self._push(_Open(tag, m.start(), len(self.blocks), dropped, top.main, top.main,
+                         top.main and not m[3].strip(), closed))
+
+    def hashes(self) -> list[int]:
+        """A hash of the source of each element.
+
+        Sums up the hashes of the pieces between tags, so that an element costs no more than its borders.
+        """
+        cuts = sorted(set(self._cuts))
+        sums, powers = [0], [1]
+        for a, b in zip(cuts, cuts[1:]):
+            sums.append((sums[-1] * BASE + _hash(self.source[a:b])) % PRIME)
+            powers.append(powers[-1] * BASE % PRIME)
+        place = {c: k for k, c in enumerate(cuts)}
+        ends = ((place[a], place[b]) for a, b, *_ in self.elements)
+        return [(sums[b] - sums[a] * powers[b - a]) % PRIME for a, b in ends]
+
+
+#: For sums of hashes: a prime below 2 ** 63 and a number drawn at random.
+PRIME, BASE = 2 ** 61 - 1, 1_311_768_467_294_899_695
+
+
+def _hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) >> 3
 
 
 def element_hashes(source: str) -> set[tuple[int, int]]:
     """(element, setting) hashes of what may be template; the same elements in copies of an article share a setting."""
-    blocks, elements, within = parse(source)
-    article = sorted((k for k, inside in enumerate(within) if inside), key=lambda k: -len(blocks[k]))
-    size = sum(len(blocks[k]) for k in article)
-    page, found = _hash(source, 0, len(source)), set()
-    for a, b, i, j, inner in elements:
-        if j - i == len(blocks):
+    page = Page(source)
+    sizes = [len(b) for b in page.blocks]
+    before = [0, *accumulate(sizes)]
+    # The longest block of an article up to, and from, each block.
+    ranked = [(n, -k) if inside else (-1, 0) for k, (n, inside) in enumerate(zip(sizes, page.within))]
+    up_to = list(accumulate(ranked, max, initial=(-1, 0)))
+    onwards = list(accumulate(reversed(ranked), max, initial=(-1, 0)))[::-1]
+    whole, found = _hash(source), set()
+    size = sum(n for n, inside in zip(sizes, page.within) if inside)
+    for (a, b, i, j, inner), element in zip(page.elements, page.hashes()):
+        if j - i == len(sizes):
             continue
-        setting = page
+        setting = whole
         if inner:
-            other = next((k for k in article if not i <= k < j), None)
-            if other is None or 2 * sum(map(len, blocks[i:j])) >= size:
+            length, other = max(up_to[i], onwards[j])
+            if length < 0 or 2 * (before[j] - before[i]) >= size:
                 continue
-            setting = _hash(blocks[other], 0, len(blocks[other]))
-        found.add((_hash(source, a, b), setting))
+            setting = _hash(page.blocks[-other])
+        found.add((element, setting))
     return found
 
 
 def main_text(source: str, template: set[int]) -> str:
-    blocks, elements, _ = parse(source)
-    gone = {k for a, b, i, j, _ in elements if template and _hash(source, a, b) in template for k in range(i, j)}
-    return "\n".join(b for k, b in enumerate(blocks) if k not in gone)
+    page = Page(source)
+    if not template:
+        return "\n".join(page.blocks)
+    change = [0] * (len(page.blocks) + 1)
+    for (_, _, i, j, _), element in zip(page.elements, page.hashes()):
+        if element in template:
+            change[i] += 1
+            change[j] -= 1
+    return "\n".join(b for b, gone in zip(page.blocks, accumulate(change)) if not gone)
 
 
 def host_templates(pages: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """URL filter, page text and vector search on small tables made up for the tests."""
 
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -74,6 +75,21 @@ def test_recurring_notices_in_articles_go_and_text_beside_articles_stays(spark):
         assert got[200 + k] == f"A story that is told again\nIts end\n{k}"
 
 
+def test_comments_of_readers_go_with_the_articles_in_them():
+    page = ("<article><h1>T</h1><p>a</p><div class='comments'><article><p>reader says</p></article></div><p>b</p></article>"
+            "<aside><article>teaser</article></aside><form><article>c</article></form>")
+    assert page_text.main_text(page, set()) == "T\na\nb\nc"
+
+
+def test_broken_pages_take_no_longer_than_others():
+    start = time.monotonic()
+    for made_up in ("<b " * 330_000, "<a '" * 250_000, "<div class=a>x" * 70_000, "<li><b>x" * 100_000,
+                    "<td><b>" * 50_000 + "<h1>x</h1>" * 60_000, "<i>" * 100_000 + "</b>x" * 100_000):
+        page_text.main_text(made_up, {1})
+        page_text.element_hashes(made_up)
+    assert time.monotonic() - start < 100
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(4)
     x = rng.standard_normal((3000, 24)) * rng.uniform(0.5, 2, (3000, 1))
