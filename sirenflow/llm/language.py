@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,11 +75,13 @@ class LanguageModel:
     family_weights: np.ndarray | None = None
     family_offsets: np.ndarray | None = None
     pairs: dict[tuple[str, str], tuple[np.ndarray, float]] = field(default_factory=dict)
+    profiles: dict[str, np.ndarray] = field(default_factory=dict)
 
-    def predict(self, text: str) -> tuple[str, float]:
+    def predict(self, text: str) -> tuple[str, float, float]:
+        """Language, how sure that is among the learned ones, and how like that language the text is at all."""
         x = features(text)
         if x is None or not self.families:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 0.0
         names, sure = list(self.families), 1.0
         family = names[0]
         if self.family_weights is not None:
@@ -95,7 +98,8 @@ class LanguageModel:
             trust[a] += 1 - second
             trust[b] += second
         best = max(languages, key=lambda name: (wins[name], trust[name], name))
-        return best, sure * (trust[best] / (len(languages) - 1) if len(languages) > 1 else 1.0)
+        score = sure * (trust[best] / (len(languages) - 1) if len(languages) > 1 else 1.0)
+        return best, float(score), float(self.profiles[best] @ x)
 
 
 def learn_languages(docs: DataFrame, per_language: int = 500, key: str = "doc_id", text: str = "text",
@@ -126,9 +130,11 @@ def learn_languages(docs: DataFrame, per_language: int = 500, key: str = "doc_id
         "lang", array_to_vector("x").alias("features")).coalesce(8).cache()
     try:
         families: dict[str, list[str]] = {}
-        for name in sorted(r["lang"] for r in sample.select("lang").distinct().collect()):
+        profiles = sample.groupBy("lang").agg(Summarizer.mean(F.col("features")).alias("mean")).collect()
+        means = {r["lang"]: r["mean"].toArray() for r in profiles}
+        for name in sorted(means):
             families.setdefault(_FAMILY_OF.get(name, name), []).append(name)
-        model = LanguageModel(families)
+        model = LanguageModel(families, profiles={name: m / np.linalg.norm(m) for name, m in means.items()})
         if len(families) > 1:
             number = F.lit(0.0)
             for k, languages in enumerate(families.values()):
@@ -148,10 +154,11 @@ def learn_languages(docs: DataFrame, per_language: int = 500, key: str = "doc_id
 
 
 def predicted_language(model: LanguageModel, text: str = "text") -> Column:
-    """(lang string, score double from 0 to 1) of each row's text, read whole.
+    """(lang string, score double, likeness double, both from 0 to 1) of each row's text, read whole.
 
-    `lang` is one of the learned codes, or `und` with score 0 for a text that
-    is null or has no letter.
+    `lang` is one of the learned codes, or `und` with zeros for a text that is
+    null or has no letter. `likeness` compares the text's letter groups with
+    those of the language; it is low for junk and for languages never learned.
     """
-    return per_text(lambda: lambda texts: map(model.predict, texts), "struct<lang:string,score:double>")(
+    return per_text(lambda: lambda texts: map(model.predict, texts), "struct<lang:string,score:double,likeness:double>")(
         text_or_empty(text))

@@ -217,8 +217,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most_labels: int = 4_000,
               .groupBy(F.col(key).alias("_id")).agg(F.min(quality_label).cast("int").alias("_good"))
               .orderBy(F.xxhash64(F.col("_id").cast("string"))).limit(most_labels))
     texts = Scratch(docs.sparkSession).save(
-        docs.join(F.broadcast(sample), docs[key] == sample["_id"])
-        .select(docs[text].alias("text"), F.col("_good").alias("good")).select(text_or_empty(), "good")
+        docs.select(F.col(key).alias("_id"), text_or_empty(text).alias("text")).join(F.broadcast(sample), "_id")
+        .select("text", F.col("_good").alias("good"))
         .repartition(PARTS, F.xxhash64("text")).sortWithinPartitions("text"))
     weights = np.zeros(lines_of([""]).features.shape[1] + 4)
 

@@ -194,8 +194,8 @@ def learn_from_labels(docs: DataFrame, labels: DataFrame, most_labels: int = 20_
     sample = (labels.where(F.col(key).isNotNull() & F.col(quality).isin(0, 1)).select(
         F.col(key).alias("_id"), (F.col(quality) == 0).alias("bad")).groupBy("_id").agg(F.max("bad").alias("bad"))
         .orderBy(F.xxhash64(F.col("_id").cast("string"))).limit(most_labels))
-    chosen = docs.join(F.broadcast(sample), docs[key] == sample["_id"]).select(
-        docs[text].alias("text"), "bad", F.pmod(h, F.lit(3)).alias("fold"))
+    texts = docs.select(F.col(key).alias("_id"), F.col(text).alias("text"), F.pmod(h, F.lit(3)).alias("fold"))
+    chosen = texts.join(F.broadcast(sample), "_id").select("text", "bad", "fold")
     measured = measure(chosen, "text", "bad", "fold").where("not base_failed").drop("base_failed").cache()
     try:
         return learn_rules(measured)
@@ -204,5 +204,9 @@ def learn_from_labels(docs: DataFrame, labels: DataFrame, most_labels: int = 20_
 
 
 def judge(docs: DataFrame, rules: list[Rule], *keep: str, text: str = "text") -> DataFrame:
-    """The columns `keep` of each document with its measures, `base_failed` and `kept`."""
+    """The columns `keep` of each document with its measures, `base_failed` and `kept`, one row per input row.
+
+    A null text has no words and fails. Only `keep` and `text` are read, so
+    other columns may have the names of measures, but those of `keep` may not.
+    """
     return measure(docs, text, *keep).withColumn("kept", verdict(rules))

@@ -152,7 +152,8 @@ def test_quality_measures(docs, texts):
 def test_rules_are_learned_and_spare_good_documents(spark):
     rng = random.Random(9)
     rows = [(k, _words(rng, 60) if k % 4 else _words(rng, 60).replace(" ", " ## "), int(k % 4 > 0), "c") for k in range(400)]
-    df = spark.createDataFrame(rows, "doc_id long, text string, quality int, n_words string")
+    df = spark.createDataFrame(rows, "doc_id long, text string, quality int, bad string").withColumn(
+        "_id", F.lit(1)).withColumn("fold", F.lit("f"))
     labels = df.where("doc_id < 200").select("doc_id", "quality")
     rules = quality_rules.learn_from_labels(df, labels)
     kept = quality_rules.judge(df, rules, "doc_id").where("doc_id >= 200 and kept").select("doc_id").collect()
@@ -165,8 +166,8 @@ def test_language_of_held_out_texts(spark, sf001):
     model = language.learn_languages(docs.where("doc_id % 4 != 0"), per_language=60)
     held = docs.where("doc_id % 4 = 0").select("lang", language.predicted_language(model).alias("p"))
     assert held.agg(F.avg((F.col("lang") == F.col("p.lang")).cast("int"))).first()[0] > 0.95
-    assert model.predict("12 !") == ("und", 0.0) and model.predict("")[0] == "und"
-    assert language.learn_languages(docs.limit(0)).predict("word") == ("und", 0.0)
+    assert model.predict("12 !") == ("und", 0.0, 0.0) and model.predict("")[0] == "und"
+    assert language.learn_languages(docs.limit(0)).predict("word") == ("und", 0.0, 0.0)
 
 
 @pytest.fixture(scope="module")
