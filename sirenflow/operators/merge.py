@@ -1,7 +1,8 @@
 """Keyed merges expressed as pure DataFrame transforms.
 
-Plain Parquet has no MERGE, so a merge computes the whole new table; the
-caller writes it as a new table version (see `sirenflow.warehouse`). Both
+Plain Parquet has no MERGE, so a merge computes all rows of the target it is
+given; the caller writes them as a new version of the table or of the months
+they are from (see `sirenflow.plans.monthly`). Both
 merges shuffle each side once on the key; the aggregate on the batch leaves
 it hash-partitioned by key, which the join then reuses.
 """
@@ -30,7 +31,7 @@ def upsert_first_payload(target: DataFrame, batch: DataFrame, key: str, order: C
     order of the first and last rows that earlier batches brought for a key,
     `first` being NULL for keys that no batch had inserted. A batch row from
     before `first` then replaces the payload, and one from before `last`
-    leaves `update_columns` as they are.
+    leaves `update_columns` and the load stamp as they are.
     """
     columns = columns or target.columns
     order_col = F.col(order) if isinstance(order, str) else order
@@ -54,7 +55,7 @@ def upsert_first_payload(target: DataFrame, batch: DataFrame, key: str, order: C
         if c == key:
             out.append(F.col(key))
         elif c == loaded_at_column:
-            out.append(F.when(F.col("_in_batch"), stamp).otherwise(F.col(f"t.{c}")).alias(c))
+            out.append(F.when(F.col("_in_batch") & (later | F.col("_in_target").isNull()), stamp).otherwise(F.col(f"t.{c}")).alias(c))
         elif c in update_columns:
             out.append(F.when(F.col("_in_batch") & later, F.col(f"_last.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
         else:

@@ -386,3 +386,27 @@ def point_parse(raw: DataFrame) -> DataFrame:
     """Stored point text read back into longitude and latitude."""
     kind, lon, lat = parse_stored_point(F.col("point"))
     return raw.select("id", kind.alias("kind"), lon.alias("lon"), lat.alias("lat"))
+
+
+def peak_committed_units(staging: DataFrame) -> DataFrame:
+    """The most units of each battalion committed at once, per day with an alarm, and when that was first.
+
+    A unit is committed from its alarm up to, but not at, its close. Running
+    sums stay within one battalion and day; what earlier days left open is
+    added from the days' totals. So no task gets a whole battalion.
+    """
+    units = staging.where((F.col("close_dttm") > F.col("alarm_dttm")) & F.col("battalion").isNotNull())
+    step = F.explode(F.array(F.struct(F.col("alarm_dttm").alias("at"), F.lit(1).alias("alarms"), F.lit(1).alias("net")),
+                             F.struct(F.col("close_dttm").alias("at"), F.lit(0).alias("alarms"), F.lit(-1).alias("net"))))
+    moments = units.select("battalion", step.alias("s")).groupBy("battalion", F.to_date("s.at").alias("day"), "s.at").agg(
+        F.sum("s.alarms").alias("alarms"), F.sum("s.net").alias("net"))
+    before = Window.partitionBy("battalion").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = moments.groupBy("battalion", "day").agg(F.sum("net").alias("net"), F.sum("alarms").alias("n")).where(
+        "net <> 0 or n > 0").select("battalion", "day", F.coalesce(F.sum("net").over(before), F.lit(0)).alias("open"))
+    within = Window.partitionBy("battalion", "day").orderBy("at")
+    busy = moments.withColumn("sum", F.sum("net").over(within)).where("alarms > 0").join(days, ["battalion", "day"])
+    # The greatest pair of units and time counted backwards is the earliest peak.
+    units_then = F.col("sum") + F.col("open")
+    return busy.groupBy("battalion", "day").agg(
+        F.sum("alarms").alias("alarms"), F.max(units_then).alias("peak_units"),
+        F.min_by("at", F.struct(-units_then, "at")).alias("peak_at"))

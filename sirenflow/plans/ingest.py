@@ -17,11 +17,12 @@ from pyspark.sql import types as T
 
 from sirenflow.operators.merge import upsert_first_payload
 from sirenflow.operators.validation import validate
-from sirenflow.schema import RAW_COLUMNS, RAW_SCHEMA, RECORD_FIELDS
+from sirenflow.plans import monthly
+from sirenflow.functions import month_start
+from sirenflow.schema import RAW_COLUMNS, RAW_SCHEMA, RAW_TABLE, RECORD_FIELDS
 from sirenflow.sources.pages import counted_records, scan_summary
 from sirenflow.warehouse import Warehouse
 
-RAW_TABLE = ("raw", "fire_incidents")
 REJECTED_TABLE = ("raw", "rejected_records")
 RUN_STATUS_TABLE = ("raw", "extract_run_status")
 
@@ -106,12 +107,28 @@ def ingest(warehouse: Warehouse, pages: DataFrame, runs: DataFrame, loaded_at=No
         warehouse.write(*RUN_STATUS_TABLE, scan_summary(pages, runs))
         warehouse.write(*REJECTED_TABLE, rejected_records(validated).dropDuplicates(
             ["extract_id", "page_no", "pos"]))
-        merged = upsert_records(target, validated.where("valid"), loaded_at, dedupe_target=not owned)
-        return warehouse.write(*RAW_TABLE, merged)
+        valid = validated.where("valid")
+        if owned:
+            merge_records(warehouse, valid, loaded_at)
+            return warehouse.read(*RAW_TABLE, schema=RAW_SCHEMA)
+        return monthly.write_by_month(warehouse, upsert_records(target, valid, loaded_at), stamp=_moment(loaded_at))
     finally:
         validated.unpersist()
 
 
+def _moment(loaded_at) -> dt.datetime:
+    return loaded_at if isinstance(loaded_at, dt.datetime) else dt.datetime.fromisoformat(str(loaded_at))
+
+
+def merge_records(warehouse: Warehouse, valid: DataFrame, loaded_at, merged: DataFrame | None = None,
+                  tag: int | None = None) -> monthly.MergedMonths:
+    """Merge valid, ordered records into the stored raw table, rewriting only the months that hold their ids."""
+    first = valid.groupBy("id").agg(F.min_by("incident_date", arrival_order()).alias("d"))
+    return monthly.merge_by_month(
+        warehouse, lambda rows: upsert_records(rows, valid, loaded_at, dedupe_target=False, merged=merged),
+        first.select("id", month_start("d").alias("month")), tag, _moment(loaded_at))
+
+
 def run_outcome(pages: DataFrame, runs: DataFrame, extract_id: int) -> str:
     row = scan_summary(pages.where(F.col("extract_id") == extract_id),
                        runs.where(F.col("extract_id") == extract_id)).collect()

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from sirenflow.functions import month_start
 from sirenflow.operators.audit import assert_constraints, constraint_audit
 from sirenflow.plans import incremental, models, reports
-from sirenflow.plans.ingest import RAW_TABLE, ingest
-from sirenflow.schema import RAW_SCHEMA, STAGING_SCHEMA
+from sirenflow.plans.ingest import ingest
+from sirenflow.plans.monthly import MONTH
+from sirenflow.schema import RAW_SCHEMA, RAW_TABLE, STAGING_SCHEMA
 from sirenflow.warehouse import Warehouse
 
 STAGING_TABLE = ("staging", "stg_fire_incidents")
@@ -27,12 +28,13 @@ RESPONSE_REPORT_TABLE = ("mart", "response_time_analysis")
 DISTRICT_REPORT_TABLE = ("mart", "district_performance")
 
 
-def write_clustered_fact(wh: Warehouse, fact: DataFrame) -> DataFrame:
+def write_clustered_fact(wh: Warehouse, fact: DataFrame, folder: str = "incident_month") -> DataFrame:
     """Write the fact partitioned by incident month, sorted by district, battalion
     and date within files; a filter on month prunes folders and one on district
-    skips row groups by their statistics."""
-    laid = fact.withColumn("incident_month", month_start("incident_date_id"))
-    return wh.write(*FACT_TABLE, laid, partition_by="incident_month",
+    skips row groups by their statistics. A `folder` column whose name begins with
+    an underscore is no column of the table."""
+    laid = fact.withColumn(folder, month_start("incident_date_id"))
+    return wh.write(*FACT_TABLE, laid, partition_by=folder,
                     sort_within=["supervisor_district", "battalion", "incident_date_id"], by_range=True)
 
 
@@ -62,8 +64,8 @@ def refresh_models(wh: Warehouse, raw: DataFrame | None = None, as_of=None,
     if old_fact is None:
         fact_df = models.incident_fact(stg, as_of)
     else:
-        fact_df = incremental.fact_incremental(stg, as_of, target=old_fact.drop("incident_month"))
-    fact = write_clustered_fact(wh, fact_df)
+        fact_df = incremental.fact_incremental(stg, as_of, target=old_fact)
+    fact = write_clustered_fact(wh, fact_df, MONTH)
     rollup = wh.write(*ROLLUP_TABLE, models.daily_rollup(stg))
     counts = [("stg_fire_incidents", stg.count()), ("dim_date", dates.count()),
               ("fact_incidents", fact.count()), ("fact_incident_aggregations", rollup.count())]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenflow.operators import audit
-from sirenflow.plans import analytics, approx, incremental, learning, models, page_reports, reports
+from sirenflow.plans import analytics, approx, history, incremental, learning, models, page_reports, reports
 from sirenflow.plans import ingest as ingest_plan
 from sirenflow.sources import pages as page_source
 from sirenflow.sources.tables import api_pages, extract_runs, raw_incidents, stg_incidents
@@ -478,7 +478,7 @@ def _stream_setup(spark: SparkSession, data_dir: str):
 
 
 def _seeded_raw(wh: Warehouse, spark: SparkSession, data_dir: str) -> None:
-    from sirenflow.plans.ingest import RAW_TABLE
+    from sirenflow.schema import RAW_TABLE
     from sirenflow.sources.tables import table_path
     wh.create_namespaces()
     wh.register(*RAW_TABLE, [table_path(data_dir, "raw_incidents")])
@@ -531,3 +531,73 @@ def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     wh, landing, ckpt = _stream_setup(spark, data_dir)
     live.start_district_hours(spark, wh, landing, ckpt + "/hours", files_per_trigger=STREAM_FILES_PER_TRIGGER)
     return live.delay_alerts(wh.read(*live.DISTRICT_HOURS_TABLE, schema=live.HOURS_SCHEMA))
+
+
+def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily rollup, kept current after every batch of the page stream."""
+    from sirenflow.plans.refresh import ROLLUP_TABLE
+    from sirenflow.streaming.ingest_stream import run_ingest_stream
+    wh, landing, ckpt = _stream_setup(spark, data_dir)
+    _seeded_raw(wh, spark, data_dir)
+    run_ingest_stream(spark, wh, landing, lambda: extract_runs(spark, data_dir), ckpt + "/rollup",
+                      files_per_trigger=STREAM_FILES_PER_TRIGGER, rollup=ROLLUP_TABLE)
+    return wh.read(*ROLLUP_TABLE, schema=models.daily_rollup(raw_incidents(spark, data_dir)).schema)
+
+
+# -- loads into a warehouse, and what the source said over time --------------------
+def extract_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch, record, validate and load every run in turn; the landed pages answer the requests."""
+    from sirenflow.plans.extract import Landed, extract_and_load as load
+    wh = Warehouse.scratch(spark)
+    _seeded_raw(wh, spark, data_dir)
+    return load(wh, Landed(api_pages(spark, data_dir)), extract_runs(spark, data_dir))
+
+
+def monthly_raw_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all counted runs into the raw table stored by month; one row per month, rewritten or not."""
+    from sirenflow.functions import month_start
+    from sirenflow.plans import monthly
+    from sirenflow.schema import RAW_SCHEMA, RAW_TABLE
+    wh = Warehouse.scratch(spark)
+    monthly.write_by_month(wh, raw_incidents(spark, data_dir))
+    before = set(wh.current(*RAW_TABLE)["paths"])
+    pages, raw = api_pages(spark, data_dir), wh.read(*RAW_TABLE, schema=RAW_SCHEMA)
+    valid = ingest_plan.validated_records(pages, extract_runs(spark, data_dir), dedupe_pages=False).where("valid").cache()
+    merged = ingest_plan.merge_records(wh, valid, ingest_plan.default_loaded_at(raw, pages))
+    valid.unpersist()
+    shared = monthly.months_of(before & set(wh.current(*RAW_TABLE)["paths"]))
+    sizes = wh.read(*RAW_TABLE, schema=RAW_SCHEMA).groupBy(month_start("incident_date").alias("month")).count()
+    both = sizes.join(merged.months.withColumnRenamed("month", "m"), F.col("month").eqNullSafe(F.col("m")), "left")
+    kept = F.coalesce(F.col("month").cast("string"), F.lit("")).isin(shared)
+    return both.select("month", F.col("count").alias("row_count"), F.coalesce("inserted", F.lit(0)).alias("inserted"),
+                       F.coalesce("refreshed", F.lit(0)).alias("refreshed"), (~kept).alias("rewritten"))
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After an ingest, save the quarantined records that fail only in optional fields."""
+    from sirenflow.plans.quarantine import replay_quarantine
+    wh = Warehouse.scratch(spark)
+    runs = extract_runs(spark, data_dir)
+    ingest_plan.ingest(wh, api_pages(spark, data_dir), runs, target=raw_incidents(spark, data_dir))
+    return replay_quarantine(wh, runs)
+
+
+def incident_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every unit response that the source reported, with its validity period."""
+    return history.incident_history(api_pages(spark, data_dir))
+
+
+def withdrawn_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored unit responses that the newest complete runs should have returned but didn't."""
+    return history.withdrawn_records(api_pages(spark, data_dir), extract_runs(spark, data_dir),
+                                     raw_incidents(spark, data_dir))
+
+
+def restated_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rollup figures that changed between the staging table as last published and the raw table now."""
+    return history.restated_cells(stg_incidents(spark, data_dir), raw_incidents(spark, data_dir))
+
+
+def peak_committed_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most units each battalion had committed at the same time, day by day."""
+    return analytics.peak_committed_units(stg_incidents(spark, data_dir))

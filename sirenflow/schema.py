@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+# Where the raw table lives in the warehouse.
+RAW_TABLE = ("raw", "fire_incidents")
+
 # Fields of one incident record as the API sends them, in raw column order.
 RECORD_FIELDS = [
     "incident_number", "id", "incident_date", "alarm_dttm", "arrival_dttm",
