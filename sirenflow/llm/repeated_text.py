@@ -49,7 +49,7 @@ FACTORS = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF
 #: Windows are named and compared in so many passes, which bounds what is on disk at once.
 PASSES = 4
 #: Characters of text that a task looks at together.
-TOGETHER = 4_000_000
+TOGETHER = 2_500_000
 
 
 class _Texts:

@@ -89,22 +89,25 @@ def pack(part: pd.DataFrame, owner: np.ndarray, hashes: np.ndarray, at: np.ndarr
     `by_bucket` gets; what it picks here already is not sent to the buckets,
     but for the first and last document with the string.
     """
+    docs, ids = (part[c].to_numpy(np.int64)[owner] for c in ("doc", "id"))
     order = np.argsort(hashes)
-    h, at = hashes[order], at[order]
-    docs, ids = (part[c].to_numpy(np.int64)[owner[order]] for c in ("doc", "id"))
+    h = hashes[order]
     new = np.append(True, h[1:] != h[:-1])
     if more is not None:
-        more = more[order]
-        new[1:] |= more[1:] != more[:-1]
+        new[1:] |= more[order[1:]] != more[order[:-1]]
     starts = np.flatnonzero(new[:len(h)])
     settled = np.zeros(len(h), bool)
     if len(starts) < len(h):
-        first, last = (_per_string(f.reduceat(docs, starts), starts, len(h)) for f in (np.minimum, np.maximum))
-        settled = choose(docs, starts) & (docs != first) & ((docs != last) | (choose is earlier))
+        doc = docs[order]
+        first, last = (_per_string(f.reduceat(doc, starts), starts, len(h)) for f in (np.minimum, np.maximum))
+        settled[order] = choose(doc, starts) & (doc != first) & ((doc != last) | (choose is earlier))
     found = _by_document(docs[settled], ids[settled], at[settled], buckets)
-    left = ~settled
-    bucket = ((h[left] >> np.uint64(40)) * np.uint64(buckets) >> np.uint64(24)).astype(np.int32)
-    sent = _packed(bucket, docs[left], ids[left], at[left], h[left], hash_bytes, None if more is None else more[left])
+    left = np.flatnonzero(~settled)
+    bucket = ((hashes[left] >> np.uint64(40)) * np.uint64(buckets) >> np.uint64(24)).astype(np.int32)
+    # Within a bucket strings keep the order of the text, in which documents and places pack best.
+    order = np.argsort(bucket, kind="stable")
+    left = left[order]
+    sent = _packed(bucket[order], docs[left], ids[left], at[left], hashes[left], hash_bytes, None if more is None else more[left])
     return pd.concat([sent, found]) if len(found) else sent
 
 
