@@ -66,11 +66,11 @@ class _Open:
     """An open element. `outer` is the place of the outermost element that drops it, `edge` those of the
     innermost ones that a paragraph and a list item can't reach past."""
 
-    __slots__ = ("tag", "start", "blocks", "dropped", "main", "inner", "own", "closed", "outer", "edge")
+    __slots__ = ("tag", "start", "blocks", "dropped", "main", "inner", "own", "outer", "edge")
 
-    def __init__(self, tag, start, blocks, dropped, main, inner=False, own=False, closed=True, outer=0, edge=(0, 0)):
+    def __init__(self, tag, start, blocks, dropped, main, inner=False, own=False, outer=0, edge=(0, 0)):
         self.tag, self.start, self.blocks, self.dropped, self.main = tag, start, blocks, dropped, main
-        self.inner, self.own, self.closed, self.outer, self.edge = inner, own, closed, outer, edge
+        self.inner, self.own, self.outer, self.edge = inner, own, outer, edge
 
 
 def _closed_tags(source: str) -> set[int]:
@@ -102,6 +102,7 @@ class Page:
         self._stack = [_Open("", 0, 0, False, False)]
         self._many = Counter()
         self._cuts = [0]
+        self._closed: set[int] | None = None
         self._parse()
 
     def _flush(self) -> None:
@@ -133,7 +134,7 @@ class Page:
 
     def _parse(self) -> None:
         source, stack, text = self.source, self._stack, self._text
-        at, size, closed = 0, len(source), _closed_tags(source)
+        at, size = 0, len(source)
         while at < size:
             m = TAG.search(source, at)
             top = stack[-1]
@@ -156,12 +157,12 @@ class Page:
                 if tag in ("br", "img", "hr") and not top.dropped:
                     text.append(" ")
             else:
-                self._open(tag, m, m.start() in closed)
+                self._open(tag, m)
         self._close(1, size)
         self._flush()
         self._cuts.append(size)
 
-    def _open(self, tag: str, m: re.Match, closed: bool) -> None:
+    def _open(self, tag: str, m: re.Match) -> None:
         stack = self._stack
         if tag not in INLINE and not stack[-1].dropped:
             self._flush()
@@ -176,7 +177,7 @@ class Page:
         # An article ends a menu or advert that was never closed. In one that was, such as the comments of
         # readers, it is a part of it. A form may stand around a whole page.
         if tag in ("article", "main") and not aside and not (
-                top.dropped is True and outer.closed and outer.tag != "form"):
+                top.dropped is True and outer.tag != "form" and self._is_closed(outer)):
             if top.dropped:
                 self._close(top.outer, m.start())
             self._push(_Open(tag, m.start(), len(self.blocks), False, True, stack[-1].main))
@@ -189,7 +190,13 @@ class Page:
         elif tag == "h1" and dropped == HEADER:
             dropped = False
         self._push(_Open(tag, m.start(), len(self.blocks), dropped, top.main, top.main,
-                         top.main and not m[3].strip(), closed))
+                         top.main and not m[3].strip()))
+
+    def _is_closed(self, element: _Open) -> bool:
+        """Whether an open element is closed further on. Few pages ask, so tags are only then matched up."""
+        if self._closed is None:
+            self._closed = _closed_tags(self.source)
+        return element.start in self._closed
 
     def hashes(self) -> list[int]:
         """A hash of the source of each element.
