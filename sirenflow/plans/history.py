@@ -52,6 +52,12 @@ def newest_runs(pages: DataFrame, runs: DataFrame) -> DataFrame:
     return done.join(F.broadcast(last), "_day").drop("_day")
 
 
+def delivered_fields(pages: DataFrame, of_runs: DataFrame) -> DataFrame:
+    """Every record that some complete runs sent, valid or not, with its parsed fields in `_f`."""
+    own = distinct_pages(pages).join(of_runs.select("extract_id"), "extract_id", "left_semi")
+    return parse_fields(counted_records(own, dedupe_pages=False))
+
+
 def withdrawn_records(pages: DataFrame, runs: DataFrame, raw: DataFrame) -> DataFrame:
     """Raw rows that the newest runs should have returned but didn't.
 
@@ -66,8 +72,7 @@ def withdrawn_records(pages: DataFrame, runs: DataFrame, raw: DataFrame) -> Data
         return raw.select(*out).limit(0)
     expected = raw.where((F.col("incident_date") >= ntz_literal(bounds["since"]))
                          & (F.col("_loaded_at") < ntz_literal(bounds["began"])))
-    of_newest = distinct_pages(pages).join(newest.select("extract_id"), "extract_id", "left_semi")
-    records = parse_fields(counted_records(of_newest, dedupe_pages=False)).where(is_string(F.col("_f.id")))
+    records = delivered_fields(pages, newest).where(is_string(F.col("_f.id")))
     delivered = records.select(F.variant_get(F.col("_f.id"), "$", "string").alias("id"))
     return expected.select(*out).join(delivered, "id", "left_anti")
 

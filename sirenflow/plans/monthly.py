@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sirenflow.functions import month_start
 from sirenflow.plans import models
@@ -47,6 +48,14 @@ def with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn(MONTH, month_start("incident_date"))
 
 
+def read_months(wh: Warehouse, table: tuple[str, str], months: list[dt.date | None], schema: T.StructType,
+                before_tag: int | None = None) -> DataFrame:
+    """Rows of some months; all rows of a table that isn't stored by month yet, which is then written whole."""
+    if wh.current(*table, before_tag=before_tag)["partition_column"] != MONTH:
+        return wh.read(*table, schema=schema, before_tag=before_tag)
+    return wh.read_partitions(*table, MONTH, months, schema, before_tag=before_tag)
+
+
 def write_by_month(wh: Warehouse, rows: DataFrame, tag: int | None = None, stamp: dt.datetime | None = None) -> DataFrame:
     """Write a whole raw table, one folder for each month of incident date and one for null dates."""
     return wh.write(*RAW_TABLE, with_month(rows.select(*RAW_COLUMNS)), partition_by=MONTH, sort_within=SORT,
@@ -90,18 +99,16 @@ def merge_by_month(wh: Warehouse, merge, received: DataFrame, tag: int | None =
 
 
 def rollup_months(wh: Warehouse, table: tuple[str, str], months: list[dt.date | None] | None = None,
-                  tag: int | None = None) -> DataFrame:
-    """Bring the stored rollup in line with the raw table where months changed, or everywhere.
+                  tag: int | None = None, source: tuple[str, str] = RAW_TABLE) -> DataFrame:
+    """Bring the stored rollup in line with its source where months changed, or everywhere.
 
     Takes back all cells of those months and adds them anew, from those months
-    of the raw table only. Rows without a date belong to no cell.
+    of the raw or staging table only. Rows without a date belong to no cell. A
+    rollup that isn't stored by month yet is written whole.
     """
-    whole = months is None or wh.current(*table, before_tag=tag) is None
-    head = wh.current(*RAW_TABLE)
-    if whole or head["partition_column"] != MONTH:
-        rows = wh.read(*RAW_TABLE, schema=RAW_SCHEMA)
-    else:
-        rows = wh.read_partitions(*RAW_TABLE, MONTH, months, RAW_SCHEMA)
+    head = wh.current(*table, before_tag=tag)
+    whole = months is None or head is None or head["partition_column"] != MONTH
+    rows = wh.read(*source, schema=RAW_SCHEMA) if whole else read_months(wh, source, months, RAW_SCHEMA)
     cells = models.daily_rollup(rows)
     laid = cells.withColumn(MONTH, month_start("incident_date_id"))
     if whole:

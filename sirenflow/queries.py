@@ -598,6 +598,28 @@ def restated_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.restated_cells(stg_incidents(spark, data_dir), raw_incidents(spark, data_dir))
 
 
+def apply_source_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After an ingest, take the corrections that it left out into raw, staging and the rollup; returns the rollup."""
+    from sirenflow.plans import corrections
+    wh = Warehouse.scratch(spark)
+    pages, runs = api_pages(spark, data_dir), extract_runs(spark, data_dir)
+    ingest_plan.ingest(wh, pages, runs, target=raw_incidents(spark, data_dir))
+    return corrections.apply_source_corrections(wh, pages, runs)
+
+
+def remove_withdrawn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take responses that the source withdrew out of all four tables; one row per table tells what changed."""
+    from sirenflow.plans import corrections, refresh
+    from sirenflow.plans.monthly import MONTH, rollup_months
+    from sirenflow.sources.tables import table_path
+    wh = Warehouse.scratch(spark)
+    _seeded_raw(wh, spark, data_dir)
+    wh.register(*refresh.STAGING_TABLE, [table_path(data_dir, "stg_incidents")])
+    refresh.write_clustered_fact(wh, models.incident_fact(stg_incidents(spark, data_dir), AS_OF), MONTH)
+    rollup_months(wh, refresh.ROLLUP_TABLE, source=refresh.STAGING_TABLE)
+    return corrections.remove_withdrawn(wh, api_pages(spark, data_dir), extract_runs(spark, data_dir))
+
+
 def peak_committed_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most units each battalion had committed at the same time, day by day."""
     return analytics.peak_committed_units(stg_incidents(spark, data_dir))

@@ -222,7 +222,7 @@ class Warehouse:
             writer.parquet(target)
             return [target]
         writer.partitionBy(partition_by).parquet(target)
-        return self._partition_paths(target, partition_by)
+        return self._partition_paths(target, df.drop(partition_by).schema)
 
     def replace_partitions(self, namespace: str, table: str, df: DataFrame,
                            partition_by: str, changed_values: DataFrame | list,
@@ -348,9 +348,9 @@ class Warehouse:
         self.write(namespace, table, self.spark.createDataFrame([], schema))
         return True
 
-    def _partition_paths(self, target: str, column: str) -> list[str]:
-        # File listing only (no data is read): the folders holding the files.
-        files = self.spark.read.parquet(target).inputFiles()
+    def _partition_paths(self, target: str, schema: T.StructType) -> list[str]:
+        # File listing only (no data is read): the folders holding the files, of which an empty table has none.
+        files = self.spark.read.schema(schema).parquet(target).inputFiles()
         return sorted({f.rsplit("/", 1)[0] for f in files})
 
 
