@@ -108,9 +108,8 @@ def start_district_hours(spark: SparkSession, wh: Warehouse, landing: str, check
             counted = wh.read_or_none(*COUNTED_IDS_TABLE, schema=COUNTED_SCHEMA, before_tag=batch_id)
             fresh = firsts
             if counted is not None:
-                # The batch's ids are bounded by the trigger size, so they are the
-                # broadcast side; the counted-id table is only scanned.
-                already = counted.join(F.broadcast(firsts.select("id")), "id", "left_semi")
+                # Spark broadcasts the batch's ids if they measure small; the counted-id table is then only scanned.
+                already = counted.join(firsts.select("id"), "id", "left_semi")
                 fresh = firsts.join(already, "id", "left_anti")
             fresh = fresh.persist()
             wh.write(*COUNTED_IDS_TABLE, fresh.select("id"), tag=batch_id, append_to=batch_id)
