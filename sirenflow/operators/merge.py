@@ -16,7 +16,7 @@ from sirenflow.functions.timecalc import date_literal, ntz_literal
 
 
 def upsert_first_payload(target: DataFrame, batch: DataFrame, key: str, order: Column | str,
-                         update_columns: list[str], loaded_at, loaded_at_column: str = "_loaded_at",
+                         update_columns: list[str], loaded_at, loaded_at_column: str | None = "_loaded_at",
                          columns: list[str] | None = None, merged: DataFrame | None = None) -> DataFrame:
     """Insert new keys with their first payload; refresh only audit columns of known keys.
 

@@ -73,15 +73,18 @@ def upsert_records(target: DataFrame, valid: DataFrame, loaded_at, dedupe_target
     A raw table written by this library holds one row per id already; only a
     table from elsewhere, which may repeat an id, needs `dedupe_target` (an
     extra aggregation over the whole table). `merged` tells what arrived in
-    earlier batches, see `upsert_first_payload`.
+    earlier batches, see `upsert_first_payload`. Records of several loads may
+    bring their own `_loaded_at`; an id then gets that of its last record.
     """
-    batch = valid.select(*RECORD_FIELDS, arrival_order().alias("_order"))
+    stamped = ["_loaded_at"] if "_loaded_at" in valid.columns else []
+    batch = valid.select(*RECORD_FIELDS, *stamped, arrival_order().alias("_order"))
     base = target.select(*RAW_COLUMNS)
     if dedupe_target:
         base = base.dropDuplicates(["id"])
     return upsert_first_payload(
         base, batch, key="id", order="_order",
-        update_columns=["data_loaded_at"], loaded_at=loaded_at, columns=RAW_COLUMNS, merged=merged)
+        update_columns=["data_loaded_at", *stamped], loaded_at=loaded_at,
+        loaded_at_column=None if stamped else "_loaded_at", columns=RAW_COLUMNS, merged=merged)
 
 
 def ingest(warehouse: Warehouse, pages: DataFrame, runs: DataFrame, loaded_at=None,

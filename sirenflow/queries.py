@@ -465,16 +465,16 @@ def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- streams over the landed pages --------------------------------------------
-# Landed files (one per minute of fetching) taken per micro-batch when catching up.
-STREAM_FILES_PER_TRIGGER = 4
+# Minutes of fetching that a delivery of landed pages spans at least.
+DELIVERY_MINUTES = 4
 
 
-def _stream_setup(spark: SparkSession, data_dir: str):
-    from sirenflow.streaming.landing import land_pages
+def _stream_setup(spark: SparkSession, data_dir: str, least_minutes: int = DELIVERY_MINUTES):
+    """A new warehouse, its landing and checkpoint folders, and the deliveries, which land as they are asked for."""
+    from sirenflow.streaming.landing import deliver_pages
     wh = Warehouse.scratch(spark)
     landing = wh.root + "/landing/api_pages"
-    land_pages(api_pages(spark, data_dir), landing)
-    return wh, landing, wh.root + "/_checkpoints"
+    return wh, landing, wh.root + "/_checkpoints", deliver_pages(api_pages(spark, data_dir), landing, least_minutes)
 
 
 def _seeded_raw(wh: Warehouse, spark: SparkSession, data_dir: str) -> None:
@@ -485,62 +485,73 @@ def _seeded_raw(wh: Warehouse, spark: SparkSession, data_dir: str) -> None:
 
 
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed pages into a copy of the raw table, catching up fully."""
+    """Stream the landed pages into a copy of the raw table, catching up with each delivery."""
+    from sirenflow.schema import RAW_COLUMNS, RAW_SCHEMA, RAW_TABLE
     from sirenflow.streaming.ingest_stream import run_ingest_stream
-    wh, landing, ckpt = _stream_setup(spark, data_dir)
+    wh, landing, ckpt, deliveries = _stream_setup(spark, data_dir)
     _seeded_raw(wh, spark, data_dir)
-    return run_ingest_stream(spark, wh, landing, extract_runs(spark, data_dir), ckpt + "/ingest",
-                             files_per_trigger=STREAM_FILES_PER_TRIGGER)
+    for _ in deliveries:
+        run_ingest_stream(spark, wh, landing, extract_runs(spark, data_dir), ckpt + "/ingest")
+    return wh.read(*RAW_TABLE, schema=RAW_SCHEMA).select(*RAW_COLUMNS)
 
 
 def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the stream after its first written batch, before it is committed,
+    """Stop the stream after its second batch was written, before it is committed,
     then restart it from its checkpoint and run it to the end."""
     from pyspark.errors import StreamingQueryException
+    from sirenflow.schema import RAW_COLUMNS, RAW_SCHEMA, RAW_TABLE
     from sirenflow.streaming.ingest_stream import run_ingest_stream
-    wh, landing, ckpt = _stream_setup(spark, data_dir)
+    wh, landing, ckpt, deliveries = _stream_setup(spark, data_dir, least_minutes=1)
     _seeded_raw(wh, spark, data_dir)
     runs = extract_runs(spark, data_dir)
-    try:
-        run_ingest_stream(spark, wh, landing, runs, ckpt + "/ingest", interrupt_after_batches=1)
-    except StreamingQueryException as exc:
-        if "IngestInterrupted" not in str(exc) and "stopped after batch" not in str(exc):
-            raise
-    return run_ingest_stream(spark, wh, landing, runs, ckpt + "/ingest")
+    for number, total in deliveries:
+        if number == min(2, total):
+            try:
+                run_ingest_stream(spark, wh, landing, runs, ckpt + "/ingest", interrupt_after_batches=1)
+            except StreamingQueryException as exc:
+                if "IngestInterrupted" not in str(exc) and "stopped after batch" not in str(exc):
+                    raise
+        run_ingest_stream(spark, wh, landing, runs, ckpt + "/ingest")
+    return wh.read(*RAW_TABLE, schema=RAW_SCHEMA).select(*RAW_COLUMNS)
 
 
 def stream_first_seen_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per id, from the page stream: first arrival, copies and runs."""
     from sirenflow.streaming import live
-    wh, landing, ckpt = _stream_setup(spark, data_dir)
-    live.start_first_seen(spark, wh, landing, ckpt + "/first_seen", files_per_trigger=STREAM_FILES_PER_TRIGGER)
+    wh, landing, ckpt, deliveries = _stream_setup(spark, data_dir)
+    for _ in deliveries:
+        live.start_first_seen(spark, wh, landing, ckpt + "/first_seen")
     return wh.read(*live.FIRST_SEEN_TABLE, schema=live.FIRST_SEEN_SCHEMA)
 
 
+def _district_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    from sirenflow.streaming import live
+    wh, landing, ckpt, deliveries = _stream_setup(spark, data_dir)
+    for _ in deliveries:
+        live.start_district_hours(spark, wh, landing, ckpt + "/hours")
+    return wh.read(*live.DISTRICT_HOURS_TABLE, schema=live.HOURS_SCHEMA)
+
+
 def stream_hourly_district_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live units per district and alarm hour, each id counted once."""
     from sirenflow.streaming import live
-    wh, landing, ckpt = _stream_setup(spark, data_dir)
-    live.start_district_hours(spark, wh, landing, ckpt + "/hours", files_per_trigger=STREAM_FILES_PER_TRIGGER)
-    return live.hourly_volume(wh.read(*live.DISTRICT_HOURS_TABLE, schema=live.HOURS_SCHEMA))
+    return live.hourly_volume(_district_hours(spark, data_dir))
 
 
 def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """District-hours, from the page stream, where most responses were delayed."""
     from sirenflow.streaming import live
-    wh, landing, ckpt = _stream_setup(spark, data_dir)
-    live.start_district_hours(spark, wh, landing, ckpt + "/hours", files_per_trigger=STREAM_FILES_PER_TRIGGER)
-    return live.delay_alerts(wh.read(*live.DISTRICT_HOURS_TABLE, schema=live.HOURS_SCHEMA))
+    return live.delay_alerts(_district_hours(spark, data_dir))
 
 
 def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily rollup, kept current after every batch of the page stream."""
     from sirenflow.plans.refresh import ROLLUP_TABLE
     from sirenflow.streaming.ingest_stream import run_ingest_stream
-    wh, landing, ckpt = _stream_setup(spark, data_dir)
+    wh, landing, ckpt, deliveries = _stream_setup(spark, data_dir)
     _seeded_raw(wh, spark, data_dir)
-    run_ingest_stream(spark, wh, landing, lambda: extract_runs(spark, data_dir), ckpt + "/rollup",
-                      files_per_trigger=STREAM_FILES_PER_TRIGGER, rollup=ROLLUP_TABLE)
+    for _ in deliveries:
+        run_ingest_stream(spark, wh, landing, lambda: extract_runs(spark, data_dir), ckpt + "/rollup", rollup=ROLLUP_TABLE)
     return wh.read(*ROLLUP_TABLE, schema=models.daily_rollup(raw_incidents(spark, data_dir)).schema)
 
 

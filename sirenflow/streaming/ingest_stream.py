@@ -37,7 +37,7 @@ from sirenflow.plans import monthly
 from sirenflow.plans.ingest import REJECTED_TABLE, arrival_order, merge_records, rejected_records
 from sirenflow.schema import RAW_COLUMNS, RAW_SCHEMA, RAW_TABLE
 from sirenflow.sources.pages import decode_bodies, is_empty_array
-from sirenflow.streaming.landing import PAGE_SCHEMA
+from sirenflow.streaming.landing import PAGE_SCHEMA, page_stream
 from sirenflow.warehouse import Warehouse
 
 PENDING_TABLE = ("raw", "pending_pages")
@@ -170,7 +170,7 @@ class StreamIngest:
 
 
 def start_ingest_stream(spark: SparkSession, warehouse: Warehouse, landing: str, runs: DataFrame,
-                        checkpoint: str, files_per_trigger: int = 1, catch_up: bool = True,
+                        checkpoint: str, files_per_trigger: int | None = None, catch_up: bool = True,
                         interrupt_after_batches: int | None = None, rollup: tuple[str, str] | None = None):
     """Start the streaming ingest; returns the running query.
 
@@ -180,9 +180,7 @@ def start_ingest_stream(spark: SparkSession, warehouse: Warehouse, landing: str,
     warehouse.create_namespaces()
     warehouse.create_if_absent(*RAW_TABLE, RAW_SCHEMA)
     job = StreamIngest(warehouse, runs, interrupt_after_batches, rollup)
-    stream = (spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-              .parquet(landing))
-    writer = stream.writeStream.foreachBatch(job.process).option("checkpointLocation", checkpoint)
+    writer = page_stream(spark, landing, files_per_trigger).writeStream.foreachBatch(job.process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if catch_up else writer.trigger(processingTime="1 minute")
     return writer.start()
 

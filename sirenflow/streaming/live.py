@@ -26,7 +26,7 @@ from sirenflow.operators.merge import keyed_replace
 from sirenflow.operators.validation import parse_fields, validate
 from sirenflow.schema import DELAY_THRESHOLD_SECONDS
 from sirenflow.sources.pages import decode_bodies
-from sirenflow.streaming.landing import PAGE_SCHEMA
+from sirenflow.streaming.landing import page_stream
 from sirenflow.warehouse import Warehouse
 
 FIRST_SEEN_TABLE = ("mart", "stream_first_seen_ids")
@@ -43,11 +43,6 @@ HOURS_SCHEMA = T.StructType([
     T.StructField("units", T.LongType()), T.StructField("delayed", T.LongType())])
 
 
-def _page_stream(spark: SparkSession, landing: str, files_per_trigger: int) -> DataFrame:
-    return (spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(landing))
-
-
 def _finish(query, catch_up: bool):
     if catch_up:
         query.awaitTermination()
@@ -67,7 +62,7 @@ def first_seen_updates(pages: DataFrame) -> DataFrame:
 
 
 def start_first_seen(spark: SparkSession, wh: Warehouse, landing: str, checkpoint: str,
-                     files_per_trigger: int = 1, catch_up: bool = True):
+                     files_per_trigger: int | None = None, catch_up: bool = True):
     wh.create_namespaces()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -78,7 +73,7 @@ def start_first_seen(spark: SparkSession, wh: Warehouse, landing: str, checkpoin
         new = rows if old is None else keyed_replace(old, rows, "id")
         wh.write(*FIRST_SEEN_TABLE, new, tag=batch_id)
 
-    q = (first_seen_updates(_page_stream(spark, landing, files_per_trigger))
+    q = (first_seen_updates(page_stream(spark, landing, files_per_trigger))
          .writeStream.outputMode("update").foreachBatch(sink)
          .option("checkpointLocation", checkpoint))
     q = q.trigger(availableNow=True) if catch_up else q.trigger(processingTime="1 minute")
@@ -99,7 +94,7 @@ def first_arrivals(batch: DataFrame) -> DataFrame:
 
 
 def start_district_hours(spark: SparkSession, wh: Warehouse, landing: str, checkpoint: str,
-                         files_per_trigger: int = 1, catch_up: bool = True):
+                         files_per_trigger: int | None = None, catch_up: bool = True):
     wh.create_namespaces()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -127,7 +122,7 @@ def start_district_hours(spark: SparkSession, wh: Warehouse, landing: str, check
         finally:
             firsts.unpersist()
 
-    q = (_page_stream(spark, landing, files_per_trigger).writeStream.foreachBatch(sink)
+    q = (page_stream(spark, landing, files_per_trigger).writeStream.foreachBatch(sink)
          .option("checkpointLocation", checkpoint))
     q = q.trigger(availableNow=True) if catch_up else q.trigger(processingTime="1 minute")
     return _finish(q.start(), catch_up)
