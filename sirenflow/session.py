@@ -99,13 +99,13 @@ class Scratch:
         self._fs.deleteOnExit(path)
         self._saved = 0
 
-    def save(self, df: DataFrame) -> DataFrame:
+    def save(self, df: DataFrame, **options: str) -> DataFrame:
         self._saved += 1
         path = f"{self.root}/{self._saved}"
         before = self.spark.conf.get(self._RELEASE, None)
         self.spark.conf.set(self._RELEASE, "true")
         try:
-            df.write.parquet(path)
+            df.write.options(**options).parquet(path)
         finally:
             if before is None:
                 self.spark.conf.unset(self._RELEASE)

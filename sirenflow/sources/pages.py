@@ -18,6 +18,11 @@ STRING_OR_NUMBER = (r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|'
 OPEN, CLOSE = "\ufdd0", "\ufdd1"
 
 
+#: Parquet settings for stored pages. Readers take a row group's pages together into memory, and one
+#: task decodes them, so groups are kept to a few pages if bodies are long.
+PAGE_FILES = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "4"}
+
+
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """One row per (extract_id, page_no); re-landed copies of a page are dropped."""
     return pages.dropDuplicates(["extract_id", "page_no"])
@@ -45,11 +50,10 @@ def taken_pages(pages: DataFrame) -> DataFrame:
     """Pages up to and including each run's ending page, with the run's outcome.
 
     Adds `run_status` ('complete', 'failed' or 'incomplete') and `end_page_no`.
-    The per-run summary is one row per run; adaptive execution broadcasts it
-    when its measured size is small.
+    The summary has one small row per run and is broadcast. A shuffle by run
+    would leave all pages of a run, and every later step on them, to one task.
     """
-    ends = run_ends(pages)
-    joined = pages.join(ends, "extract_id", "left")
+    joined = pages.join(F.broadcast(run_ends(pages)), "extract_id", "left")
     status = (F.when(F.col("end_status").isNull(), "incomplete")
               .when(F.col("end_status") == 200, "complete")
               .otherwise("failed"))
@@ -80,8 +84,9 @@ def json_elements(body: Column) -> Column:
     def received(element: Column) -> Column:
         for mark in ('"' + OPEN, CLOSE + '"'):
             element = F.replace(element, F.lit(mark), F.lit(""))
-        # A number that is an element itself has lost its quotes already.
-        return F.coalesce(F.translate(element, OPEN + CLOSE, ""), F.lit("null"))
+        # A number that is an element itself has lost its quotes already. Few are, and to translate is slow.
+        marked_still = element.contains(OPEN) | element.contains(CLOSE)
+        return F.coalesce(F.when(marked_still, F.translate(element, OPEN + CLOSE, "")).otherwise(element), F.lit("null"))
 
     return F.transform(F.from_json(marked, "array<string>"), received)
 
@@ -97,9 +102,10 @@ def decode_bodies(pages: DataFrame, on_malformed: str = "fail") -> DataFrame:
     ok = spread(pages.where(F.col("status") == 200))
     arr = json_elements(F.col("body"))
     if on_malformed == "fail":
-        arr = F.when(arr.isNull(), F.raise_error(F.format_string(
+        # Not `when(arr.isNull())`: a generator evaluates each mention of the array anew.
+        arr = F.coalesce(arr, F.raise_error(F.format_string(
             "page %s/%s has status 200 but its body is not a JSON array",
-            F.col("extract_id"), F.col("page_no")))).otherwise(arr)
+            F.col("extract_id"), F.col("page_no"))))
     keep = [c for c in pages.columns if c != "body"]
     return ok.select(*keep, F.posexplode(arr).alias("pos", "record")).withColumn(
         "pos", F.col("pos").cast("int"))

@@ -36,7 +36,7 @@ from sirenflow.operators.validation import validate
 from sirenflow.plans import monthly
 from sirenflow.plans.ingest import REJECTED_TABLE, arrival_order, merge_records, rejected_records
 from sirenflow.schema import RAW_COLUMNS, RAW_SCHEMA, RAW_TABLE
-from sirenflow.sources.pages import decode_bodies, is_empty_array
+from sirenflow.sources.pages import PAGE_FILES, decode_bodies, is_empty_array
 from sirenflow.streaming.landing import PAGE_SCHEMA, page_stream
 from sirenflow.warehouse import Warehouse
 
@@ -121,7 +121,7 @@ class StreamIngest:
                 self._merge(taken_now(pages, spark.createDataFrame(done, "extract_id bigint, end_page_no int")), batch_id)
             elif self.rollup and wh.current(*self.rollup, before_tag=batch_id) is None:
                 monthly.rollup_months(wh, self.rollup, tag=batch_id)
-            wh.write(*PENDING_TABLE, pages.where(F.col("extract_id").isin(open_runs)), tag=batch_id)
+            wh.write(*PENDING_TABLE, pages.where(F.col("extract_id").isin(open_runs)), tag=batch_id, options=PAGE_FILES)
             if closed:
                 wh.write(*STREAM_RUNS_TABLE, spark.createDataFrame(closed, RUN_STATES), tag=batch_id, append_to=batch_id)
         finally:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sirenflow.session import Scratch
+from sirenflow.sources.pages import PAGE_FILES
 
 PAGE_SCHEMA = T.StructType([
     T.StructField("extract_id", T.LongType()),
@@ -39,14 +40,14 @@ def deliver_pages(pages: DataFrame, folder: str, least_minutes: int = 1) -> Iter
     minute = F.floor(F.timestamp_diff("SECOND", epoch, F.col("fetched_at")) / 60)
     kept = Scratch(pages.sparkSession).save(
         pages.dropDuplicates(["extract_id", "page_no"]).where(F.col("fetched_at").isNotNull())
-        .select(minute.alias("_minute"), *[F.col(f.name).cast(f.dataType) for f in PAGE_SCHEMA.fields]))
+        .select(minute.alias("_minute"), *[F.col(f.name).cast(f.dataType) for f in PAGE_SCHEMA.fields]), **PAGE_FILES)
     minutes = [r["_minute"] for r in kept.select("_minute").distinct().orderBy("_minute").collect()]
     starts = minutes[::max(least_minutes, -(-len(minutes) // MOST_DELIVERIES))]
     for number, start in enumerate(starts, 1):
         due = F.col("_minute") >= start
         if number < len(starts):
             due &= F.col("_minute") < starts[number]
-        kept.where(due).drop("_minute").write.mode("append").parquet(folder)
+        kept.where(due).drop("_minute").write.mode("append").options(**PAGE_FILES).parquet(folder)
         yield number, len(starts)
 
 

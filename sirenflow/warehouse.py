@@ -188,7 +188,8 @@ class Warehouse:
     def write(self, namespace: str, table: str, df: DataFrame,
               partition_by: str | None = None, sort_within: list[str] | None = None,
               max_records_per_file: int | None = None, tag: int | None = None,
-              append_to: int | None = None, by_range: bool = False, stamp: dt.datetime | None = None) -> DataFrame:
+              append_to: int | None = None, by_range: bool = False, stamp: dt.datetime | None = None,
+              options: dict[str, str] | None = None) -> DataFrame:
         """Replace the table's content with `df` and return the table read back.
 
         With `partition_by`, files are split into one folder per value and
@@ -200,9 +201,10 @@ class Warehouse:
         and sort columns (for large tables, so a busy folder spans many
         tasks); otherwise rows are hashed by the folder column, one task per
         folder, which suits small tables such as the rollup. `stamp` is the
-        load that the version holds, see `as_of_load`.
+        load that the version holds, see `as_of_load`. `options` are settings
+        for the Parquet files.
         """
-        paths = self._store(namespace, table, df, partition_by, sort_within, max_records_per_file, by_range)
+        paths = self._store(namespace, table, df, partition_by, sort_within, max_records_per_file, by_range, options)
         if append_to is not None:
             base = self.current(namespace, table, append_to)
             paths = (list(base["paths"]) if base is not None else []) + paths
@@ -211,11 +213,11 @@ class Warehouse:
 
     def _store(self, namespace: str, table: str, df: DataFrame, partition_by: str | None = None,
                sort_within: list[str] | None = None, max_records_per_file: int | None = None,
-               by_range: bool = False) -> list[str]:
+               by_range: bool = False, options: dict[str, str] | None = None) -> list[str]:
         """Write a new part-set; returns its folders."""
         target = f"{self.table_dir(namespace, table)}/{_new_set()}"
         self._own_sets.add(target)
-        writer = _laid_out(df, partition_by, sort_within, by_range).write.mode("errorifexists")
+        writer = _laid_out(df, partition_by, sort_within, by_range).write.mode("errorifexists").options(**(options or {}))
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
         if not partition_by:
@@ -304,9 +306,9 @@ class Warehouse:
             for path in self._staged.pop(name):
                 self._delete_own(path)
 
-    def land(self, namespace: str, table: str, df: DataFrame) -> DataFrame:
+    def land(self, namespace: str, table: str, df: DataFrame, options: dict[str, str] | None = None) -> DataFrame:
         """Add rows to a table and return only these, read back, so that their source isn't asked again."""
-        self.write(namespace, table, df, append_to=NEWEST)
+        self.write(namespace, table, df, append_to=NEWEST, options=options)
         return self.spark.read.schema(df.schema).parquet(self.current(namespace, table)["paths"][-1])
 
     def stage(self, namespace: str, table: str, df: DataFrame) -> DataFrame:

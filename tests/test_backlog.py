@@ -2,7 +2,9 @@
 
 import datetime as dt
 import json
+import os
 
+import pyarrow.parquet as pq
 import pytest
 from test_loads import DAY, raw_of, record, runs_of
 from helpers import ts
@@ -10,6 +12,7 @@ from helpers import ts
 from sirenflow import queries
 from sirenflow.plans import extract
 from sirenflow.schema import RAW_TABLE
+from sirenflow.sources.pages import decode_bodies
 from sirenflow.streaming import ingest_stream, live
 from sirenflow.streaming.landing import PAGE_SCHEMA, deliver_pages
 from sirenflow.warehouse import Warehouse
@@ -65,3 +68,21 @@ def test_runs_before_an_unreadable_page_are_loaded(spark):
     assert sorted((r.extract_id, r.status, r.raw_rows) for r in wh.read(*extract.LEDGER_TABLE).collect()) == [
         (1, "complete", 2), (2, "complete", 3), (3, "failed", 3)]
     assert {r.id for r in wh.read(*RAW_TABLE).collect()} == {"r1", "r2", "all"}
+
+
+def _plan(df):
+    return df._jdf.queryExecution().toString()
+
+
+def test_a_body_is_parsed_once(spark):
+    physical = _plan(decode_bodies(_pages(spark))).split("== Physical Plan ==")[1]
+    assert physical.count("from_json") == 1
+
+
+def test_long_pages_are_stored_in_groups_of_few(spark, tmp_path):
+    # Made-up bodies of a megabyte each, all different.
+    pages = spark.createDataFrame([(1, n, n, 200, DAY, json.dumps([os.urandom(1 << 19).hex()])) for n in range(60)], PAGE_SCHEMA)
+    list(deliver_pages(pages.coalesce(1), str(tmp_path / "landing")))
+    metas = [pq.read_metadata(f) for f in (tmp_path / "landing").glob("*.parquet")]
+    assert sum(m.num_rows for m in metas) == 60
+    assert max(m.row_group(g).num_rows for m in metas for g in range(m.num_row_groups)) <= 30
