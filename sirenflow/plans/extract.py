@@ -22,7 +22,7 @@ from sirenflow.operators.merge import high_water_mark
 from sirenflow.plans.ingest import REJECTED_TABLE, merge_records, rejected_records, validated_records
 from sirenflow.schema import RAW_SCHEMA, RAW_TABLE
 from sirenflow.sources import paged_api
-from sirenflow.sources.pages import distinct_pages, scan_summary, taken_pages
+from sirenflow.sources.pages import PAGE_FILES, distinct_pages, scan_summary, taken_pages
 from sirenflow.sources.tables import PAGE_COLUMNS
 from sirenflow.warehouse import NEWEST, Warehouse
 
@@ -63,7 +63,7 @@ class Landed:
 
     def pages_of_all(self, runs: list[Row]) -> DataFrame:
         runs = self.landed.sparkSession.createDataFrame([(r["extract_id"],) for r in runs], "extract_id bigint")
-        return self._taken(self.landed.join(runs, "extract_id", "left_semi"))
+        return self._taken(self.landed.join(F.broadcast(runs), "extract_id", "left_semi"))
 
     @staticmethod
     def _taken(pages: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def extract_and_load(wh: Warehouse, source: PageSource, runs: DataFrame) -> Data
         for group in together:
             try:
                 asked = source.pages_of_all(group) if hasattr(source, "pages_of_all") else source.pages(group[0], _since(group[0]))
-                pages = wh.land(*PAGES_TABLE, asked)
+                pages = wh.land(*PAGES_TABLE, asked, PAGE_FILES)
             except Exception:
                 entries += map(_entry, group)
                 raise
@@ -128,7 +128,7 @@ def _load(wh: Warehouse, pages: DataFrame, runs: list[Row], entries: list[dict])
     """
     of_runs = wh.spark.createDataFrame([(r["extract_id"], r["started_at"], _since(r)) for r in runs],
                                        "extract_id bigint, started_at timestamp_ntz, since_ts timestamp_ntz")
-    pages = pages.join(of_runs.select("extract_id"), "extract_id", "left_semi")
+    pages = pages.join(F.broadcast(of_runs.select("extract_id")), "extract_id", "left_semi")
     checked = validated_records(pages, of_runs, dedupe_pages=False).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         try:
@@ -157,7 +157,7 @@ def _load(wh: Warehouse, pages: DataFrame, runs: list[Row], entries: list[dict])
         if sent:
             stamps = _stamps(raw, pages, [r["extract_id"] for r in runs if r["extract_id"] in sent])
             by_run = wh.spark.createDataFrame(list(stamps.items()), "extract_id bigint, _loaded_at timestamp_ntz")
-            merge_records(wh, valid.join(by_run, "extract_id"), max(stamps.values()))
+            merge_records(wh, valid.join(F.broadcast(by_run), "extract_id"), max(stamps.values()))
     finally:
         checked.unpersist()
 

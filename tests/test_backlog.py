@@ -79,6 +79,11 @@ def test_a_body_is_parsed_once(spark):
     assert physical.count("from_json") == 1
 
 
+def test_pages_of_one_run_are_not_left_to_one_task(spark):
+    pages = extract.Landed(_pages(spark)).pages_of_all(runs_of(spark, 1, 2).collect())
+    assert pages.count() == 4 and "SortMergeJoin" not in _plan(pages)
+
+
 def test_long_pages_are_stored_in_groups_of_few(spark, tmp_path):
     # Made-up bodies of a megabyte each, all different.
     pages = spark.createDataFrame([(1, n, n, 200, DAY, json.dumps([os.urandom(1 << 19).hex()])) for n in range(60)], PAGE_SCHEMA)
