@@ -66,12 +66,16 @@ def start_first_seen(spark: SparkSession, wh: Warehouse, landing: str, checkpoin
     wh.create_namespaces()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        # The merge reads the rows twice; each time would restore and save the whole state.
         rows = batch.select("id", F.col("first.extract_id").alias("first_extract_id"),
                             F.col("first.fetched_at").alias("first_fetched_at"), "times_seen",
-                            F.size("runs").cast("bigint").alias("runs_seen"))
-        old = wh.read_or_none(*FIRST_SEEN_TABLE, schema=FIRST_SEEN_SCHEMA, before_tag=batch_id)
-        new = rows if old is None else keyed_replace(old, rows, "id")
-        wh.write(*FIRST_SEEN_TABLE, new, tag=batch_id)
+                            F.size("runs").cast("bigint").alias("runs_seen")).persist()
+        try:
+            old = wh.read_or_none(*FIRST_SEEN_TABLE, schema=FIRST_SEEN_SCHEMA, before_tag=batch_id)
+            new = rows if old is None else keyed_replace(old, rows, "id")
+            wh.write(*FIRST_SEEN_TABLE, new, tag=batch_id)
+        finally:
+            rows.unpersist()
 
     q = (first_seen_updates(page_stream(spark, landing, files_per_trigger))
          .writeStream.outputMode("update").foreachBatch(sink)

@@ -91,3 +91,10 @@ def test_long_pages_are_stored_in_groups_of_few(spark, tmp_path):
     metas = [pq.read_metadata(f) for f in (tmp_path / "landing").glob("*.parquet")]
     assert sum(m.num_rows for m in metas) == 60
     assert max(m.row_group(g).num_rows for m in metas for g in range(m.num_row_groups)) <= 30
+
+
+def test_a_batch_of_ids_is_taken_from_the_state_once(spark, kept, monkeypatch):
+    merge, cached = live.keyed_replace, []
+    monkeypatch.setattr(live, "keyed_replace", lambda old, new, key: cached.append(new.is_cached) or merge(old, new, key))
+    assert queries.stream_first_seen_ids(spark, kept[0]).count() == 21
+    assert cached and all(cached)
