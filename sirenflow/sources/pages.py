@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A JSON string, or a JSON number that no other number sign adjoins.
-STRING_OR_NUMBER = (r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|'
-                    r'((?<![0-9.eE+\-])-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+\-]?[0-9]++)?(?![0-9.eE+\-]))')
+#: The next JSON number, which no other number sign adjoins, and all that stands before it. Text between
+#: numbers is taken in one piece, as records have many strings and few numbers.
+UP_TO_NUMBER = (r'\G((?:[^"0-9\-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|-(?![0-9]))*+)'
+                r'((?<![0-9.eE+\-])-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+\-]?[0-9]++)?(?![0-9.eE+\-]))')
 #: Unicode noncharacters, which no text may contain; they mark where a number began and ended.
 OPEN, CLOSE = "\ufdd0", "\ufdd1"
 
@@ -77,16 +78,14 @@ def json_elements(body: Column) -> Column:
     Numbers keep their digits as received: they pass the parser as marked
     strings, and lose marks and quotes afterwards.
     """
-    marked = F.regexp_replace(body, STRING_OR_NUMBER, f"$1{OPEN}$2{CLOSE}")
-    marked = F.replace(marked, F.lit(OPEN + CLOSE), F.lit(""))
-    marked = F.replace(F.replace(marked, F.lit(OPEN), F.lit('"' + OPEN)), F.lit(CLOSE), F.lit(CLOSE + '"'))
+    marked = F.regexp_replace(body, UP_TO_NUMBER, f'$1"{OPEN}$2{CLOSE}"')
 
     def received(element: Column) -> Column:
         for mark in ('"' + OPEN, CLOSE + '"'):
             element = F.replace(element, F.lit(mark), F.lit(""))
         # A number that is an element itself has lost its quotes already. Few are, and to translate is slow.
-        marked_still = element.contains(OPEN) | element.contains(CLOSE)
-        return F.coalesce(F.when(marked_still, F.translate(element, OPEN + CLOSE, "")).otherwise(element), F.lit("null"))
+        element = F.when(element.startswith(OPEN), F.translate(element, OPEN + CLOSE, "")).otherwise(element)
+        return F.coalesce(element, F.lit("null"))
 
     return F.transform(F.from_json(marked, "array<string>"), received)
 

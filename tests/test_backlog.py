@@ -6,13 +6,14 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from test_loads import DAY, raw_of, record, runs_of
 from helpers import ts
 
 from sirenflow import queries
 from sirenflow.plans import extract
 from sirenflow.schema import RAW_TABLE
-from sirenflow.sources.pages import decode_bodies
+from sirenflow.sources.pages import UP_TO_NUMBER, decode_bodies, json_elements
 from sirenflow.streaming import ingest_stream, live
 from sirenflow.streaming.landing import PAGE_SCHEMA, deliver_pages
 from sirenflow.warehouse import Warehouse
@@ -79,6 +80,15 @@ def test_a_body_is_parsed_once(spark):
     assert physical.count("from_json") == 1
 
 
+def test_a_body_is_searched_once_per_number(spark):
+    # Made-up records with many strings; digits within strings are no numbers.
+    body = '[{"a":"1.50","b":"x \\" 2.50","c":-1.50,"d":["7",1E+05,null]},"8",-0,2.0]'
+    row = spark.createDataFrame([(body,)], "body string").select(
+        F.regexp_count("body", F.lit(UP_TO_NUMBER)).alias("found"), json_elements(F.col("body")).alias("elements")).first()
+    assert row.found == 4
+    assert row.elements == ['{"a":"1.50","b":"x \\" 2.50","c":-1.50,"d":["7",1E+05,null]}', "8", "-0", "2.0"]
+
+
 def test_pages_of_one_run_are_not_left_to_one_task(spark):
     pages = extract.Landed(_pages(spark)).pages_of_all(runs_of(spark, 1, 2).collect())
     assert pages.count() == 4 and "SortMergeJoin" not in _plan(pages)
