@@ -35,18 +35,21 @@ def _listed(rows: DataFrame, *dates: str) -> list[dt.date | None]:
 
 
 # -- corrections ----------------------------------------------------------------
-def apply_source_corrections(wh: Warehouse, pages: DataFrame, runs: DataFrame) -> DataFrame:
+def apply_source_corrections(wh: Warehouse, pages: DataFrame, runs: DataFrame,
+                             validated: DataFrame | None = None) -> DataFrame:
     """Give every id the payload of its last valid record; returns the rollup brought in line.
 
     Raw and staging rows keep both audit columns. A value that the last record
     lacks replaces a stored one by null. Rows whose id no complete run sent
     stay as they are, and a second call over the same pages writes nothing.
-    Staging is built from the raw table if there is none.
+    Staging is built from the raw table if there is none. `validated` may hold
+    the `validated_records` of these pages, for instance those of their ingest.
     """
     if not wh.exists(*STAGING_TABLE):
         _write_months(wh, STAGING_TABLE, models.staging_rebuild(wh.read(*RAW_TABLE, schema=RAW_SCHEMA)), None)
-    valid = validated_records(pages, runs, dedupe_pages=False).where("valid")
-    latest = Scratch(wh.spark).save(valid.groupBy("id").agg(
+    if validated is None:
+        validated = validated_records(pages, runs, dedupe_pages=False)
+    latest = Scratch(wh.spark).save(validated.where("valid").groupBy("id").agg(
         F.max_by(F.struct(*history.PAYLOAD), arrival_order()).alias("_new")))
     # The rollup follows staging; raw goes last, so that a call that broke off can be repeated.
     changed = _correct(wh, STAGING_TABLE, STAGING_SCHEMA, latest)

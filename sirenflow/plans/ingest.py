@@ -88,9 +88,12 @@ def upsert_records(target: DataFrame, valid: DataFrame, loaded_at, dedupe_target
 
 
 def ingest(warehouse: Warehouse, pages: DataFrame, runs: DataFrame, loaded_at=None,
-           strict: bool = False, target: DataFrame | None = None) -> DataFrame:
+           strict: bool = False, target: DataFrame | None = None, validated: DataFrame | None = None) -> DataFrame:
     """Land, validate and upsert every complete run; return the new raw table.
 
+    `validated` may hold the `validated_records` of these pages if they were
+    saved before, as decoding and validating is most of the work.
+
     Steps: create the namespaces and the typed raw table if absent; record
     each run's outcome (failed runs contribute nothing); quarantine invalid
     records with their reasons; in strict mode, fail before writing anything
@@ -101,7 +104,9 @@ def ingest(warehouse: Warehouse, pages: DataFrame, runs: DataFrame, loaded_at=No
     if owned:
         warehouse.create_if_absent(*RAW_TABLE, RAW_SCHEMA)
         target = warehouse.read(*RAW_TABLE, schema=RAW_SCHEMA)
-    validated = validated_records(pages, runs, dedupe_pages=False).persist(StorageLevel.MEMORY_AND_DISK)
+    saved = validated is not None
+    if not saved:
+        validated = validated_records(pages, runs, dedupe_pages=False).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if strict and validated.where(~F.col("valid")).limit(1).count() > 0:
             raise InvalidRecordsError("invalid records in counted runs; nothing was written")
@@ -116,7 +121,8 @@ def ingest(warehouse: Warehouse, pages: DataFrame, runs: DataFrame, loaded_at=No
             return warehouse.read(*RAW_TABLE, schema=RAW_SCHEMA)
         return monthly.write_by_month(warehouse, upsert_records(target, valid, loaded_at), stamp=_moment(loaded_at))
     finally:
-        validated.unpersist()
+        if not saved:
+            validated.unpersist()
 
 
 def _moment(loaded_at) -> dt.datetime:

@@ -612,10 +612,12 @@ def restated_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_source_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """After an ingest, take the corrections that it left out into raw, staging and the rollup; returns the rollup."""
     from sirenflow.plans import corrections
+    from sirenflow.session import Scratch
     wh = Warehouse.scratch(spark)
     pages, runs = api_pages(spark, data_dir), extract_runs(spark, data_dir)
-    ingest_plan.ingest(wh, pages, runs, target=raw_incidents(spark, data_dir))
-    return corrections.apply_source_corrections(wh, pages, runs)
+    validated = Scratch(spark).save(ingest_plan.validated_records(pages, runs, dedupe_pages=False))
+    ingest_plan.ingest(wh, pages, runs, target=raw_incidents(spark, data_dir), validated=validated)
+    return corrections.apply_source_corrections(wh, pages, runs, validated)
 
 
 def remove_withdrawn(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Corrections and withdrawals taken into all tables, on rows made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import normalize, staging_rows, ts
 from test_loads import pages_of, raw_of, record, runs_of
 from sirenflow.plans import corrections, models, monthly
-from sirenflow.plans.ingest import ingest
+from sirenflow.plans.ingest import ingest, validated_records
 from sirenflow.plans.refresh import FACT_TABLE, ROLLUP_TABLE, STAGING_TABLE, write_clustered_fact
 from sirenflow.schema import RAW_SCHEMA, RAW_TABLE, STAGING_SCHEMA
+from sirenflow.session import Scratch
 from sirenflow.warehouse import Warehouse
 
 
@@ -50,6 +52,19 @@ def test_the_last_valid_record_of_a_complete_run_counts(spark, wh):
     assert october(files[0]) and october(files[0]) == october(wh.current(*RAW_TABLE)["paths"])
 
 
+def test_saved_records_serve_ingest_and_corrections(spark, wh):
+    pages = pages_of(spark, {1: [[record("moved"), record("same"), record("bad", zipcode=7)], []],
+                             2: [[record("moved", date="2025-12-01T00:00:00")], []]})
+    runs = runs_of(spark, 1, 2)
+    saved = Scratch(spark).save(validated_records(pages, runs, dedupe_pages=False))
+    # Made up for the test: to decode such a body would stop the job.
+    torn = pages.withColumn("body", F.when(F.length("body") > 2, "torn").otherwise(F.col("body")))
+    ingest(wh, torn, runs, target=raw_of(spark, {"id": "old"}), validated=saved)
+    assert cells(corrections.apply_source_corrections(wh, torn, runs, saved)) == {
+        ("2025-11-05", "3", "B01"): (1, 360), ("2025-12-01", "3", "B01"): (1, 360)}
+    assert [r.id for r in wh.read("raw", "rejected_records").collect()] == ["bad"]
+
+
 @pytest.mark.parametrize("by_month", [True, False])
 def test_withdrawn_responses_leave_all_tables(spark, wh, by_month):
     unit = lambda key, day, seconds=60, **more: {
