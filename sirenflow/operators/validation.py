@@ -96,10 +96,12 @@ def field_errors(profile: str = "load") -> list:
 
 
 def validate(records: DataFrame, profile: str = "load", record_col: str = "record",
-             keep: list[str] | None = None) -> DataFrame:
+             keep: list[str] | None = None, output: list[str] | None = None) -> DataFrame:
     """Validate records: `valid`, `errors` (failing fields in column order) and typed fields.
 
     `keep` names input columns carried through in front (positions, run ids).
+    `output` names the columns to return if not all are wanted. Every field is
+    checked all the same, but values that nobody reads are not rendered.
     Three projections: JSON kinds, then typed values, then errors; each
     costly check is evaluated once per record.
     """
@@ -113,6 +115,8 @@ def validate(records: DataFrame, profile: str = "load", record_col: str = "recor
     errors = F.array_compact(F.array(*[F.when(bad, F.lit(f)) for f, bad in field_errors(profile)]))
     out = typed.select(*keep, F.col(record_col), errors.alias("errors"), *RECORD_FIELDS)
     out = out.withColumn("valid", F.size("errors") == 0)
+    if output is not None:
+        out = out.select(*output)
     # A one-element generator keeps later filters on `valid` above this point.
     # Pushed below, they would inline the whole validation into one predicate
     # too large to compile, and evaluate it twice.

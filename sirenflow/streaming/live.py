@@ -87,7 +87,8 @@ def start_first_seen(spark: SparkSession, wh: Warehouse, landing: str, checkpoin
 # -- district-hour counts ---------------------------------------------------------
 def first_arrivals(batch: DataFrame) -> DataFrame:
     """The batch's first arrival of each valid id with its district-hour and delay."""
-    checked = validate(decode_bodies(batch), "load", keep=["extract_id", "page_no", "pos", "fetched_at"])
+    checked = validate(decode_bodies(batch), "load", keep=["page_no", "pos", "fetched_at"], output=[
+        "page_no", "pos", "fetched_at", "id", "supervisor_district", "alarm_dttm", "arrival_dttm", "valid"])
     valid = checked.where("valid")
     order = F.struct("fetched_at", "page_no", "pos")
     firsts = valid.groupBy("id").agg(F.min_by(F.struct(

@@ -75,11 +75,30 @@ def _plan(df):
     return df._jdf.queryExecution().toString()
 
 
+def _whole_plan(df):
+    """The optimized plan with all columns, of which Spark otherwise leaves some out."""
+    key = "spark.sql.debug.maxToStringFields"
+    before = df.sparkSession.conf.get(key)
+    df.sparkSession.conf.set(key, "1000")
+    try:
+        return _plan(df).split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    finally:
+        df.sparkSession.conf.set(key, before)
+
+
 def test_a_body_is_parsed_once(spark):
     physical = _plan(decode_bodies(_pages(spark))).split("== Physical Plan ==")[1]
     assert physical.count("from_json") == 1
 
 
+def test_counting_hours_renders_no_points(spark):
+    # Made-up record whose only fault is its point, which still has to be found.
+    bad = spark.createDataFrame([(1, 0, 0, 200, DAY, json.dumps([record("bad", point="here"), record("good")]))], PAGE_SCHEMA)
+    firsts = live.first_arrivals(bad)
+    assert [r.id for r in firsts.collect()] == ["good"]
+    assert "get_json_object" not in _whole_plan(firsts)
+
+
 def test_a_body_is_searched_once_per_number(spark):
     # Made-up records with many strings; digits within strings are no numbers.
     body = '[{"a":"1.50","b":"x \\" 2.50","c":-1.50,"d":["7",1E+05,null]},"8",-0,2.0]'
