@@ -107,9 +107,11 @@ def repr_from_parts(point: Column, point_json: Column) -> Column:
     numeric = F.coalesce(pck.rlike("^ARRAY<(" + NUMERIC_KINDS + "|VOID)>$") & ~F.exists(pc, lambda x: x.isNull()),
                          F.lit(False))
     geo_ok = _obj(pk) & F.coalesce(ptk == "STRING", F.lit(False)) & numeric
-    geo = F.format_string("{'type': '%s', 'coordinates': [%s]}",
-                          F.variant_get(point, "$.type", "string"),
-                          F.array_join(F.transform(pc, double_text), ", "))
+    # Nearly all coordinates are right as Spark prints them; only E-notation needs a look at each number.
+    printed = F.array_join(pc.cast("array<string>"), ", ")
+    numbers = F.when(printed.contains("E"), F.array_join(F.transform(pc, double_text), ", ")).otherwise(printed)
+    geo = F.concat(F.lit("{'type': '"), F.variant_get(point, "$.type", "string"),
+                   F.lit("', 'coordinates': ["), numbers, F.lit("]}"))
     return (F.when(~_obj(pk) | (pk == "OBJECT<>"), F.lit(None).cast("string"))
             .when(geo_ok, geo)
             .otherwise(point_json))

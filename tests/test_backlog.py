@@ -11,6 +11,7 @@ from test_loads import DAY, raw_of, record, runs_of
 from helpers import ts
 
 from sirenflow import queries
+from sirenflow.operators.validation import validate
 from sirenflow.plans import extract
 from sirenflow.schema import RAW_TABLE
 from sirenflow.sources.pages import UP_TO_NUMBER, decode_bodies, json_elements
@@ -99,6 +100,17 @@ def test_counting_hours_renders_no_points(spark):
     assert "get_json_object" not in _whole_plan(firsts)
 
 
+def test_coordinates_are_looked_at_singly_only_in_e_notation(spark):
+    # Made-up points.
+    points = [[-122.5, 37.0], [1e-05, 2.5e10], []]
+    rows = spark.createDataFrame([(n, json.dumps(record(str(n), point={"type": "Point", "coordinates": p})))
+                                  for n, p in enumerate(points)], "n int, record string")
+    checked = validate(rows, "load")
+    assert [r.point for r in checked.orderBy("n").collect()] == [
+        "{'type': 'Point', 'coordinates': [%s]}" % c for c in ("-122.5, 37.0", "0.00001, 25000000000.0", "")]
+    assert "as array<string>" in _whole_plan(checked)
+
+
 def test_a_body_is_searched_once_per_number(spark):
     # Made-up records with many strings; digits within strings are no numbers.
     body = '[{"a":"1.50","b":"x \\" 2.50","c":-1.50,"d":["7",1E+05,null]},"8",-0,2.0]'
